@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (2, "nan")
-        return (3, f"{v:.9g}")
+        return (3, f"{v:.6g}")
     if isinstance(v, (int, Decimal)):
         return (3, f"{float(v):.9g}") if not isinstance(v, Decimal) else (3, f"{v.normalize():f}")
     if isinstance(v, dt.datetime):
@@ -52,3 +52,10 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None):
     if got != want:
         diff = [(a, b) for a, b in zip(got, want) if a != b][:5]
         raise AssertionError(f"rows differ, first differences: {diff}")
+    # Sorting used 6 significant digits; check doubles more tightly row by row.
+    raw_got = sorted(spark_df.select(*cols).collect(), key=lambda r: tuple(_norm(v) for v in r))
+    raw_want = sorted(ref, key=lambda r: tuple(_norm(v) for v in r))
+    for a, b in zip(raw_got, raw_want):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float) and not (math.isnan(x) and math.isnan(y)):
+                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12), (a, b)
