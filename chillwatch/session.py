@@ -51,3 +51,26 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_root(spark: SparkSession) -> str:
+    """Base folder for job outputs, state and stream checkpoints.
+
+    Uses the shared checkpoint folder the cluster names in
+    ``spark.checkpoint.dir``. Only a local-mode session without one (a laptop
+    or a test run) gets a fresh temporary folder, which is then also used as
+    the checkpoint folder.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for job state and checkpoints")
+    import tempfile
+    return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="chillwatch-"))
+
+
+def new_work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder under :func:`work_root` for one run of job ``name``."""
+    import uuid
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
