@@ -53,14 +53,15 @@ def risk_telemetry(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, rules.environmental_risk().alias("environmental_risk"))
 
 
-def transit_arbitrage(raw: DataFrame, prices: DataFrame, routes: DataFrame) -> DataFrame:
+def transit_arbitrage(raw: DataFrame, prices: DataFrame, routes: DataFrame,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Price and route each reading's current trip and value the premium at stake.
 
     Left joins: price on (commodity, destination = market), route on
     (origin, destination = market). ``market`` comes from the price row and is
     null on a miss; an unknown route never makes a trip AT RISK.
     """
-    risk = risk_telemetry(raw).drop("ingested_at")
+    risk = raw.select(*RAW_COLUMNS, *carry, rules.environmental_risk().alias("environmental_risk")).drop("ingested_at")
     p = bounded_broadcast(prices.select(
         F.col("commodity").alias("_p_commodity"), "market", "price_per_kg", "quality_premium"))
     r = bounded_broadcast(routes.select(
@@ -72,12 +73,13 @@ def transit_arbitrage(raw: DataFrame, prices: DataFrame, routes: DataFrame) -> D
     hours = rules.time_to_spoilage()
     return (joined
             .select(*READING_COLUMNS, "environmental_risk", "market", "price_per_kg", "quality_premium",
-                    "distance_km", "travel_time_hours", hours.alias("time_to_spoilage_hours"))
+                    "distance_km", "travel_time_hours", hours.alias("time_to_spoilage_hours"), *carry)
             .select("*", rules.container_status().alias("container_status"),
                     rules.arbitrage_value().alias("spoilage_arbitrage_value")))
 
 
-def alternative_market_options(transit: DataFrame, prices: DataFrame, routes: DataFrame) -> DataFrame:
+def alternative_market_options(transit: DataFrame, prices: DataFrame, routes: DataFrame,
+                               carry: tuple[str, ...] = ()) -> DataFrame:
     """Every route from the reading's origin to a market other than its destination, priced.
 
     Inner join on origin with ``market <> destination`` (a null on either side
@@ -93,7 +95,7 @@ def alternative_market_options(transit: DataFrame, prices: DataFrame, routes: Da
         F.col("quality_premium").alias("_alt_quality_premium")))
     readings = transit.select("container_id", "commodity", "origin",
                               F.col("destination").alias("current_destination"),
-                              "temperature_c", "humidity_pct", "container_status", "event_timestamp")
+                              "temperature_c", "humidity_pct", "container_status", "event_timestamp", *carry)
     options = readings.join(r, (readings["origin"] == r["_r_origin"])
                             & (r["alternative_market"] != readings["current_destination"]), "inner")
     priced = options.join(p, (options["commodity"] == p["_p_commodity"])
@@ -105,7 +107,7 @@ def alternative_market_options(transit: DataFrame, prices: DataFrame, routes: Da
         F.col("_alt_travel_time_hours").alias("travel_time_hours"),
         F.col("_alt_price_per_kg").alias("price_per_kg"),
         F.col("_alt_quality_premium").alias("quality_premium"),
-        "event_timestamp")
+        "event_timestamp", *carry)
 
 
 def _rank_keys(event_first: bool = False) -> list:
@@ -130,6 +132,13 @@ def ranked_alternatives(options: DataFrame) -> DataFrame:
     return distributed_row_number(options, "container_id", _rank_keys(), "route_rank")
 
 
+def rank_struct(event_first: bool = False):
+    """A struct whose ordering is the ranking order, carrying the option's columns."""
+    keys = _rank_keys(event_first)
+    payload = [c for c in OPTION_COLUMNS if c != "container_id"]
+    return F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(c) for c in payload])
+
+
 def best_option(options: DataFrame, event_first: bool = False) -> DataFrame:
     """The first option of each container under the ranking order, as one row per container.
 
