@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chillwatch.session import work_root
+
 
 def distributed_row_number(df: DataFrame, key: str, order: list[Column], out_col: str,
                            num_partitions: int | None = None) -> DataFrame:
@@ -37,10 +39,10 @@ def distributed_row_number(df: DataFrame, key: str, order: list[Column], out_col
     ranged = (keyed.repartitionByRange(n, F.col(key).asc_nulls_last(), *[F.col(nm).asc() for nm in names])
               .withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", key).orderBy(*[F.col(nm).asc() for nm in names])
-    if not spark.sparkContext.getCheckpointDir():
-        raise ValueError("distributed_row_number needs a checkpoint folder: set spark.checkpoint.dir "
-                         "or SparkContext.setCheckpointDir to a shared location")
-    local = ranged.withColumn("_local_rank", F.row_number().over(local_w)).checkpoint(eager=True)
+    work_root(spark)  # the shared checkpoint folder (a temporary one only in local mode)
+    local = (ranged.withColumn("_local_rank", F.row_number().over(local_w))
+             .select(*df.columns, "_pid", "_local_rank")
+             .checkpoint(eager=True))
 
     # Rows per (partition, key) and the running total of earlier partitions for
     # keys cut by a partition boundary. Keys wholly inside one partition need no offset.

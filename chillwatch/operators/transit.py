@@ -28,6 +28,7 @@ from chillwatch.functions.ordering import asc_nulls_last, desc_nulls_last_ts
 from chillwatch.operators.joins import bounded_broadcast
 from chillwatch.operators.ranking import distributed_row_number
 from chillwatch.schemas import RAW_COLUMNS, READING_COLUMNS
+from chillwatch.session import work_root
 
 TRANSIT_COLUMNS = READING_COLUMNS + [
     "environmental_risk", "market", "price_per_kg", "quality_premium", "distance_km",
@@ -139,23 +140,87 @@ def rank_struct(event_first: bool = False):
     return F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(c) for c in payload])
 
 
-def best_option(options: DataFrame, event_first: bool = False) -> DataFrame:
-    """The first option of each container under the ranking order, as one row per container.
+# Columns of an option that come from the alternative (route and its price), not from the reading.
+_ALTERNATIVE_COLUMNS = ["alternative_market", "distance_km", "travel_time_hours", "price_per_kg", "quality_premium"]
+
+
+def trip_best_alternatives(transit: DataFrame, prices: DataFrame, routes: DataFrame) -> DataFrame:
+    """The first alternative of every distinct trip (origin, destination, commodity, at risk or not).
+
+    Within one reading every ranking key that comes from the reading is the
+    same for all its options, so the reading's best option is decided by the
+    alternative alone: the lowest sort value, then market name, then
+    distance, time, price and premium. That depends only on the trip, so it
+    is computed once per distinct trip instead of once per reading. The
+    result is bounded by the distinct trips, not by the readings.
+    """
+    at_risk = (F.col("container_status") == rules.STATUS_AT_RISK).alias("_at_risk")
+    trips = (transit.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
+             .select("origin", F.col("destination").alias("current_destination"), "commodity", at_risk)
+             .distinct()
+             .withColumn("container_status", F.when(F.col("_at_risk"), F.lit(rules.STATUS_AT_RISK))
+                         .otherwise(F.lit(rules.STATUS_SAFE))))
+    r = bounded_broadcast(routes.select(
+        F.col("origin").alias("_r_origin"), F.col("market").alias("alternative_market"),
+        "distance_km", "travel_time_hours"))
+    p = bounded_broadcast(prices.select(
+        F.col("commodity").alias("_p_commodity"), F.col("market").alias("_p_market"),
+        "price_per_kg", "quality_premium"))
+    options = trips.join(r, (trips["origin"] == r["_r_origin"])
+                         & (r["alternative_market"] != trips["current_destination"]), "inner")
+    priced = options.join(p, (options["commodity"] == p["_p_commodity"])
+                          & (options["alternative_market"] == p["_p_market"]), "left")
+    keys = asc_nulls_last(rules.route_sort_value())
+    for c in _ALTERNATIVE_COLUMNS:
+        keys += asc_nulls_last(c)
+    best = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(c) for c in _ALTERNATIVE_COLUMNS]))
+    return (priced.groupBy("origin", "current_destination", "commodity", "_at_risk").agg(best.alias("_alt"))
+            .select(F.col("origin").alias("_t_origin"), F.col("current_destination").alias("_t_dest"),
+                    F.col("commodity").alias("_t_commodity"), F.col("_at_risk").alias("_t_at_risk"),
+                    *[F.col(f"_alt.{c}").alias(c) for c in _ALTERNATIVE_COLUMNS]))
+
+
+def reading_best_options(transit: DataFrame, prices: DataFrame, routes: DataFrame,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each reading with its single best alternative (readings without one are dropped).
+
+    Same columns as :func:`alternative_market_options`, one row per reading
+    (or per copy of a reading multiplied by a duplicated dimension key).
+    """
+    # The lookup is materialised once (a narrow pass: trip columns only), so its
+    # size check and the broadcast read the same small result.
+    work_root(transit.sparkSession)
+    lookup = bounded_broadcast(trip_best_alternatives(transit, prices, routes).checkpoint(eager=True))
+    readings = transit.select("container_id", "commodity", "origin",
+                              F.col("destination").alias("current_destination"),
+                              "temperature_c", "humidity_pct", "container_status", "event_timestamp", *carry,
+                              (F.col("container_status") == rules.STATUS_AT_RISK).alias("_at_risk"))
+    joined = readings.join(lookup, (readings["origin"] == lookup["_t_origin"])
+                           & (readings["current_destination"] == lookup["_t_dest"])
+                           & readings["commodity"].eqNullSafe(lookup["_t_commodity"])
+                           & (readings["_at_risk"] == lookup["_t_at_risk"]), "inner")
+    return joined.select(*OPTION_COLUMNS, *carry)
+
+
+def best_option(options: DataFrame, event_first: bool = False, by: tuple[str, ...] = ("container_id",)) -> DataFrame:
+    """The first option of each group (default: each container) under the ranking order.
 
     A ``min`` over a struct of (ordering keys, payload) is a partial aggregate:
-    each map task keeps one row per container before the shuffle, so the hot
+    each map task keeps one row per group before the shuffle, so the hot
     container ships one row per task instead of its whole history.
     """
-    keys = _rank_keys(event_first)
-    payload = [c for c in OPTION_COLUMNS if c != "container_id"]
-    best_struct = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)],
-                           *[F.col(c) for c in payload])
-    best = options.groupBy("container_id").agg(F.min(best_struct).alias("_best"))
-    return best.select("container_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
+    payload = [c for c in OPTION_COLUMNS if c not in by]
+    best = options.groupBy(*by).agg(F.min(rank_struct(event_first)).alias("_best"))
+    return best.select(*by, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
 def reroute_recommendations(options: DataFrame) -> DataFrame:
-    """One recommendation per container: its rank-1 alternative and the action label."""
+    """One recommendation per container: its rank-1 alternative and the action label.
+
+    ``options`` may be all options (:func:`alternative_market_options`) or
+    just each reading's best one (:func:`reading_best_options`); the winner
+    is the same, the second is far cheaper.
+    """
     best = best_option(options)
     return best.select(*[c for c in RECOMMENDATION_COLUMNS if c != "reroute_recommendation"],
                        rules.reroute_label().alias("reroute_recommendation"))

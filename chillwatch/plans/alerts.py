@@ -27,7 +27,7 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 def _actionable(raw: DataFrame, prices: DataFrame, routes: DataFrame) -> DataFrame:
     transit = T.transit_arbitrage(raw, prices, routes)
-    return A.actionable_alerts(T.reroute_recommendations(T.alternative_market_options(transit, prices, routes)))
+    return A.actionable_alerts(T.reroute_recommendations(T.reading_best_options(transit, prices, routes)))
 
 
 def actionable_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

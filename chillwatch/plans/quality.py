@@ -49,7 +49,7 @@ def build_transit(raw: DataFrame, prices: DataFrame, routes: DataFrame,
         "risk_telemetry": T.risk_telemetry(raw),
         "transit_arbitrage": transit,
         "reroute_recommendations": T.reroute_recommendations(
-            T.alternative_market_options(transit, prices, routes)),
+            T.reading_best_options(transit, prices, routes)),
     }
     models = publish(models, table_dir)
     return Build(models, Q.run_checks(models, Q.TRANSIT_CHECKS))

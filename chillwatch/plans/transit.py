@@ -34,14 +34,15 @@ def ranked_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reroute_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.reroute_recommendations(alternative_market_options(spark, data_dir))
+    raw, prices, routes = _inputs(spark, data_dir)
+    transit = T.transit_arbitrage(raw, prices, routes)
+    return T.reroute_recommendations(T.reading_best_options(transit, prices, routes))
 
 
 def latest_reroute_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, prices, routes = _inputs(spark, data_dir)
     transit = T.transit_arbitrage(raw, prices, routes)
-    options = T.alternative_market_options(transit, prices, routes)
-    return T.latest_reroute_recommendations(transit, options)
+    return T.latest_reroute_recommendations(transit, T.reading_best_options(transit, prices, routes))
 
 
 def route_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def vanished_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Containers that report readings but get no recommendation (no alternative market)."""
     raw, prices, routes = _inputs(spark, data_dir)
     transit = T.transit_arbitrage(raw, prices, routes)
-    recs = T.reroute_recommendations(T.alternative_market_options(transit, prices, routes))
+    recs = T.reroute_recommendations(T.reading_best_options(transit, prices, routes))
     readings = (raw.where(F.col("container_id").isNotNull())
                 .groupBy("container_id").agg(F.count(F.lit(1)).alias("readings")))
     at_risk = (transit.where(F.col("container_id").isNotNull())
