@@ -53,8 +53,8 @@ def actionable_alerts(recommendations: DataFrame) -> DataFrame:
 
 def prioritise(alerts: DataFrame) -> DataFrame:
     """Number alerts 1..n: urgent reroutes first, then by container id (code-point order, null last)."""
-    order = [F.when(F.col("reroute_recommendation") == rules.REROUTE_NOW, 1).otherwise(2),
-             F.col("container_id").isNull(), F.col("container_id")]
+    order = [F.when(F.col("reroute_recommendation") == rules.REROUTE_NOW, 1).otherwise(2).asc(),
+             F.col("container_id").asc_nulls_last()]
     numbered = distributed_row_number(alerts.withColumn("_all", F.lit(0)), "_all", order, "alert_no")
     return numbered.select("alert_no", *RECOMMENDATION_COLUMNS)
 

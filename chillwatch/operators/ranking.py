@@ -10,13 +10,16 @@ row counts of its earlier slices added. That offset table has at most two
 rows per partition, so broadcasting it is bounded by the partition count, not
 by the data.
 
-The numbered slices are checkpointed (to the session's checkpoint folder)
-before the counts are taken, so the numbering and the counts read the same
-partition boundaries even if a task or an executor is lost and recomputed.
+The numbered slices are written once as a parquet table under the session's
+checkpoint folder before the counts are taken, so the numbering and the
+counts read the same partition boundaries even if a task or an executor is
+lost and recomputed, and the lineage stays short.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,24 +28,20 @@ from chillwatch.session import work_root
 
 def distributed_row_number(df: DataFrame, key: str, order: list[Column], out_col: str,
                            num_partitions: int | None = None) -> DataFrame:
-    """Add ``out_col`` = 1, 2, ... within each ``key`` following ``order`` (all ascending).
+    """Add ``out_col`` = 1, 2, ... within each ``key`` following ``order``.
 
-    ``order`` columns must already encode direction and null placement (see
-    :mod:`chillwatch.functions.ordering`). Rows tied on ``key`` and every
-    order column receive consecutive numbers in an arbitrary order, so the
-    order should be total up to identical rows.
+    ``order`` holds sort orders (``col.asc_nulls_last()`` and the like). Rows
+    tied on ``key`` and every order column receive consecutive numbers in an
+    arbitrary order, so the order should be total up to identical rows.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = [f"_ord{i}" for i in range(len(order))]
-    keyed = df.select("*", *[o.alias(nm) for o, nm in zip(order, names)])
-    ranged = (keyed.repartitionByRange(n, F.col(key).asc_nulls_last(), *[F.col(nm).asc() for nm in names])
+    ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_last(), *order)
               .withColumn("_pid", F.spark_partition_id()))
-    local_w = Window.partitionBy("_pid", key).orderBy(*[F.col(nm).asc() for nm in names])
-    work_root(spark)  # the shared checkpoint folder (a temporary one only in local mode)
-    local = (ranged.withColumn("_local_rank", F.row_number().over(local_w))
-             .select(*df.columns, "_pid", "_local_rank")
-             .checkpoint(eager=True))
+    local_w = Window.partitionBy("_pid", key).orderBy(*order)
+    slices = f"{work_root(spark).rstrip('/')}/ranked-{uuid.uuid4().hex[:12]}"
+    ranged.withColumn("_local_rank", F.row_number().over(local_w)).write.parquet(slices)
+    local = spark.read.parquet(slices)
 
     # Rows per (partition, key) and the running total of earlier partitions for
     # keys cut by a partition boundary. Keys wholly inside one partition need no offset.

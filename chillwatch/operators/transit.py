@@ -122,6 +122,13 @@ def _rank_keys(event_first: bool = False) -> list:
     return keys
 
 
+def _rank_order() -> list:
+    """The ranking order as native sort orders (for sorts, where null placement is built in)."""
+    order = [rules.route_sort_value().asc_nulls_last(), F.col("event_timestamp").desc_nulls_last(),
+             F.col("alternative_market").asc_nulls_last()]
+    return order + [F.col(c).asc_nulls_last() for c in _REMAINING_RANK_COLUMNS]
+
+
 def ranked_alternatives(options: DataFrame) -> DataFrame:
     """Number every option of each container 1, 2, ... over its whole history.
 
@@ -130,7 +137,7 @@ def ranked_alternatives(options: DataFrame) -> DataFrame:
     columns. Uses a range-partitioned numbering so a hot container is spread
     over many tasks.
     """
-    return distributed_row_number(options, "container_id", _rank_keys(), "route_rank")
+    return distributed_row_number(options, "container_id", _rank_order(), "route_rank")
 
 
 def rank_struct(event_first: bool = False):
