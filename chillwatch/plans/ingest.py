@@ -62,20 +62,25 @@ def load_messages(messages: DataFrame, raw_table: str, dead_letter_table: str, r
                   load_id: str | None = None) -> bool:
     """Load a stored batch of messages: dead letters, load rejects and raw rows, idempotently.
 
-    Returns False (and writes nothing) when this batch was already loaded.
-    The raw partition is written last and marks the load as done.
+    Two passes over the messages and no cache of the whole batch: the first
+    writes the (few) messages that will not be loaded to a staging table,
+    which is split into dead letters and rejects; the second writes the
+    loaded rows. The raw partition is written last and marks the load as
+    done. Returns False (and writes nothing) when this batch was already loaded.
     """
     spark = messages.sparkSession
     load_id = load_id or batch_identity(messages)
     if sinks.is_committed(spark, raw_table, load_id):
         return False
-    classified = I.classify(messages).persist()
-    try:
-        sinks.write_load(I.dead_letters(classified), dead_letter_table, load_id)
-        sinks.write_load(I.load_rejects(classified), reject_table, load_id)
-        sinks.write_load(I.loadable_readings(classified), raw_table, load_id)
-    finally:
-        classified.unpersist()
+    classified = I.classify(messages)
+    staging = new_work_dir(spark, f"unloaded-{load_id}")
+    (classified.where(F.col("outcome") != I.LOADED)
+     .select("partition", "offset", "value", "is_valid", "error_kind", "error", "load_reason")
+     .write.parquet(staging))
+    unloaded = spark.read.parquet(staging)
+    sinks.write_load(I.dead_letters(unloaded), dead_letter_table, load_id)
+    sinks.write_load(I.load_rejects(unloaded), reject_table, load_id)
+    sinks.write_load(I.loadable_readings(classified), raw_table, load_id)
     return True
 
 
