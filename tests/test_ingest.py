@@ -39,6 +39,8 @@ def _event_time(text):
 
 def brute_force(value: str):
     """(error_kind, missing, decoded fields, load reason) of one message, by plain Python."""
+    if value is None:
+        return "malformed", [], None, None
     try:
         obj = json.loads(value)
     except ValueError:
