@@ -92,7 +92,7 @@ def rate_arbitrage(risk: DataFrame, prices: DataFrame) -> DataFrame:
     ``arbitrage_margin_usd`` is ``round(secondary - primary * (1 - rate), 2)``
     from the unrounded payout; the decision reads the unrounded margin.
     """
-    p = bounded_broadcast(prices.select("commodity", "primary_price_usd", "secondary_price_usd"))
+    p = bounded_broadcast(prices.select("commodity", "primary_price_usd", "secondary_price_usd"), source=prices)
     joined = risk.join(p, "commodity", "inner")
     payout = _payout(F.col("primary_price_usd"), F.col("hourly_spoilage_rate"))
     margin = F.col("secondary_price_usd") - payout

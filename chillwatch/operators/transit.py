@@ -28,7 +28,8 @@ from chillwatch.functions.ordering import asc_nulls_last, desc_nulls_last_ts
 from chillwatch.operators.joins import bounded_broadcast
 from chillwatch.operators.ranking import distributed_row_number
 from chillwatch.schemas import RAW_COLUMNS, READING_COLUMNS
-from chillwatch.session import work_root
+from chillwatch.session import new_work_dir
+from chillwatch.sources.sinks import materialize
 
 TRANSIT_COLUMNS = READING_COLUMNS + [
     "environmental_risk", "market", "price_per_kg", "quality_premium", "distance_km",
@@ -64,10 +65,10 @@ def transit_arbitrage(raw: DataFrame, prices: DataFrame, routes: DataFrame,
     """
     risk = raw.select(*RAW_COLUMNS, *carry, rules.environmental_risk().alias("environmental_risk")).drop("ingested_at")
     p = bounded_broadcast(prices.select(
-        F.col("commodity").alias("_p_commodity"), "market", "price_per_kg", "quality_premium"))
+        F.col("commodity").alias("_p_commodity"), "market", "price_per_kg", "quality_premium"), source=prices)
     r = bounded_broadcast(routes.select(
         F.col("origin").alias("_r_origin"), F.col("market").alias("_r_market"),
-        "distance_km", "travel_time_hours"))
+        "distance_km", "travel_time_hours"), source=routes)
     joined = (risk
               .join(p, (risk["commodity"] == p["_p_commodity"]) & (risk["destination"] == p["market"]), "left")
               .join(r, (risk["origin"] == r["_r_origin"]) & (risk["destination"] == r["_r_market"]), "left"))
@@ -89,11 +90,11 @@ def alternative_market_options(transit: DataFrame, prices: DataFrame, routes: Da
     r = bounded_broadcast(routes.select(
         F.col("origin").alias("_r_origin"), F.col("market").alias("alternative_market"),
         F.col("distance_km").alias("_alt_distance_km"),
-        F.col("travel_time_hours").alias("_alt_travel_time_hours")))
+        F.col("travel_time_hours").alias("_alt_travel_time_hours")), source=routes)
     p = bounded_broadcast(prices.select(
         F.col("commodity").alias("_p_commodity"), F.col("market").alias("_p_market"),
         F.col("price_per_kg").alias("_alt_price_per_kg"),
-        F.col("quality_premium").alias("_alt_quality_premium")))
+        F.col("quality_premium").alias("_alt_quality_premium")), source=prices)
     readings = transit.select("container_id", "commodity", "origin",
                               F.col("destination").alias("current_destination"),
                               "temperature_c", "humidity_pct", "container_status", "event_timestamp", *carry)
@@ -169,10 +170,10 @@ def trip_best_alternatives(transit: DataFrame, prices: DataFrame, routes: DataFr
                          .otherwise(F.lit(rules.STATUS_SAFE))))
     r = bounded_broadcast(routes.select(
         F.col("origin").alias("_r_origin"), F.col("market").alias("alternative_market"),
-        "distance_km", "travel_time_hours"))
+        "distance_km", "travel_time_hours"), source=routes)
     p = bounded_broadcast(prices.select(
         F.col("commodity").alias("_p_commodity"), F.col("market").alias("_p_market"),
-        "price_per_kg", "quality_premium"))
+        "price_per_kg", "quality_premium"), source=prices)
     options = trips.join(r, (trips["origin"] == r["_r_origin"])
                          & (r["alternative_market"] != trips["current_destination"]), "inner")
     priced = options.join(p, (options["commodity"] == p["_p_commodity"])
@@ -196,8 +197,9 @@ def reading_best_options(transit: DataFrame, prices: DataFrame, routes: DataFram
     """
     # The lookup is materialised once (a narrow pass: trip columns only), so its
     # size check and the broadcast read the same small result.
-    work_root(transit.sparkSession)
-    lookup = bounded_broadcast(trip_best_alternatives(transit, prices, routes).checkpoint(eager=True))
+    spark = transit.sparkSession
+    lookup = bounded_broadcast(materialize(trip_best_alternatives(transit, prices, routes),
+                                           new_work_dir(spark, "trip-best")))
     readings = transit.select("container_id", "commodity", "origin",
                               F.col("destination").alias("current_destination"),
                               "temperature_c", "humidity_pct", "container_status", "event_timestamp", *carry,

@@ -103,7 +103,8 @@ def run_alerts(raw: DataFrame, prices: DataFrame, routes: DataFrame, outbox_tabl
     build = QP.build_transit(raw, prices, routes)
     if not build.passed():
         return nothing
-    alerts = A.actionable_alerts(build.models["reroute_recommendations"]).checkpoint(eager=True)
+    alerts = sinks.materialize(A.actionable_alerts(build.models["reroute_recommendations"]),
+                               new_work_dir(spark, "alert-set"))
     fp = A.fingerprint(alerts).first()
     previous = read_state(spark, state_table)
     decision = A.change_decision(spark.createDataFrame([(fp["alerts"], fp["signature"])],

@@ -89,10 +89,10 @@ def dimension_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = raw.groupBy("origin", "destination", "commodity").agg(F.count(F.lit(1)).alias("readings"))
     route_keys = bounded_broadcast(routes.select(F.col("origin").alias("_ro"), F.col("market").alias("_rm"))
                                    .where(F.col("_ro").isNotNull() & F.col("_rm").isNotNull())
-                                   .distinct().withColumn("_has_route", F.lit(True)))
+                                   .distinct().withColumn("_has_route", F.lit(True)), source=routes)
     price_keys = bounded_broadcast(prices.select(F.col("commodity").alias("_pc"), F.col("market").alias("_pm"))
                                    .where(F.col("_pc").isNotNull() & F.col("_pm").isNotNull())
-                                   .distinct().withColumn("_has_price", F.lit(True)))
+                                   .distinct().withColumn("_has_price", F.lit(True)), source=prices)
     flagged = (trips
                .join(route_keys, (trips["origin"] == route_keys["_ro"]) & (trips["destination"] == route_keys["_rm"]), "left")
                .join(price_keys, (trips["commodity"] == price_keys["_pc"]) & (trips["destination"] == price_keys["_pm"]), "left")

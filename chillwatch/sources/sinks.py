@@ -41,3 +41,13 @@ def read_loads(spark: SparkSession, table: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(f"{table.rstrip('/')}/load_id=*")
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once as a parquet table at ``folder`` and read it back.
+
+    Cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the plan) and lets several later steps read one result.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -16,9 +16,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows grow with the fleet's activity (the others are small dimensions and logs).
+FACT_TABLES = ("raw_readings", "sensor_messages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input partitions than the session's parallelism.
+
+    A small table stored as one row group is read by a single task, which
+    would then do every map-side step (joins to dimensions, JSON parsing,
+    partial aggregation) alone. Large inputs already have many partitions
+    and are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one input table with its declared schema (fact tables spread over all cores)."""
+    df = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
