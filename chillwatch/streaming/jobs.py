@@ -17,6 +17,7 @@ from chillwatch.operators import summary as S
 from chillwatch.operators import transit as T
 from chillwatch.schemas import RAW_COLUMNS
 from chillwatch.sources import sinks
+from chillwatch.sources.tables import spread
 
 SUMMARY_KEYS = ("container_id", "commodity")
 SUMMARY_VALUES = ("last_telemetry_at", "avg_temp_c", "avg_humidity_pct")
@@ -43,7 +44,7 @@ def start_ingest(messages: DataFrame, raw_table: str, dead_letter_table: str, re
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         load_id = _batch_id(name, batch_id)
-        classified = I.classify(batch).persist()
+        classified = I.classify(spread(batch)).persist()
         try:
             sinks.write_load(I.dead_letters(classified), dead_letter_table, load_id)
             sinks.write_load(I.load_rejects(classified), reject_table, load_id)
@@ -59,7 +60,7 @@ def start_router(messages: DataFrame, telemetry_table: str, dead_letter_table: s
     """Send each message to the telemetry sink unchanged, or wrapped with its error to dead letters."""
     def route(batch: DataFrame, batch_id: int) -> None:
         load_id = _batch_id(name, batch_id)
-        routed = I.route(I.classify(batch)).persist()
+        routed = I.route(I.classify(spread(batch))).persist()
         try:
             for sink, table in (("telemetry", telemetry_table), ("dead_letter", dead_letter_table)):
                 sinks.write_load(routed.where(F.col("sink") == sink)
@@ -90,14 +91,62 @@ def start_container_summary(raw: DataFrame, summary_table: str, checkpoint: str,
     return _start(summary.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger, name)
 
 
-def read_summary(spark: SparkSession, summary_table: str) -> DataFrame:
-    """The current summary: for each group the row of its latest batch."""
-    changes = sinks.read_loads(spark, summary_table)
-    latest = changes.groupBy(*SUMMARY_KEYS).agg(
-        F.max_by(F.struct(*SUMMARY_VALUES), "batch_id").alias("_v"))
+def _snapshots(summary_table: str) -> str:
+    return f"{summary_table.rstrip('/')}_snapshots"
+
+
+def _committed_values(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Partition values ``<prefix>=<value>`` under ``root`` whose folder holds ``_SUCCESS``."""
+    if not sinks.exists(spark, root):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(path)
+             if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{prefix}="))
+
+
+def _resolve(spark: SparkSession, summary_table: str, upto: str | None = None) -> DataFrame:
+    """Newest row per group from the newest snapshot plus the change partitions after it (up to ``upto``)."""
+    changes = sinks.read_loads(spark, summary_table).select(*SUMMARY_KEYS, *SUMMARY_VALUES, "batch_id", "load_id")
+    snaps = [v for v in _committed_values(spark, _snapshots(summary_table), "upto") if upto is None or v <= upto]
+    if upto is not None:
+        changes = changes.where(F.col("load_id") <= F.lit(upto))
+    if snaps:
+        base = (spark.read.parquet(f"{_snapshots(summary_table)}/upto={snaps[-1]}")
+                .select(*SUMMARY_KEYS, *SUMMARY_VALUES, F.lit(-1).cast("bigint").alias("batch_id")))
+        changes = changes.where(F.col("load_id") > F.lit(snaps[-1])).drop("load_id").unionByName(base)
+    latest = changes.groupBy(*SUMMARY_KEYS).agg(F.max_by(F.struct(*SUMMARY_VALUES), "batch_id").alias("_v"))
     return latest.select(*SUMMARY_KEYS, *[F.col(f"_v.{c}").alias(c) for c in SUMMARY_VALUES])
 
 
+def read_summary(spark: SparkSession, summary_table: str) -> DataFrame:
+    """The current summary: for each group the row of its latest batch.
+
+    Starts from the newest snapshot (see :func:`compact_summary`) and reads
+    only the change partitions written after it (partition pruning on the
+    load id).
+    """
+    return _resolve(spark, summary_table)
+
+
+def compact_summary(spark: SparkSession, summary_table: str) -> str | None:
+    """Write the summary as of the newest committed batch as a snapshot.
+
+    Later reads start from it and skip every change partition before it, so
+    reading stays proportional to the groups plus recent changes. Safe while
+    the stream runs: change rows written after the snapshot's mark always win
+    over snapshot rows. Returns the load id the snapshot is complete up to.
+    """
+    loads = _committed_values(spark, summary_table, "load_id")
+    if not loads:
+        return None
+    upto = loads[-1]
+    _resolve(spark, summary_table, upto).write.mode("overwrite").parquet(f"{_snapshots(summary_table)}/upto={upto}")
+    return upto
+
+
 def start_arbitrage_alerts(raw: DataFrame, prices: DataFrame, out: str, checkpoint: str,
                            trigger: dict | None = None, name: str = "arbitrage-alerts") -> StreamingQuery:
     """Evaluate rate-family arbitrage alerts per reading as readings arrive (stateless)."""

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chillwatch import reference_sql
+from chillwatch import sql_statements
 from chillwatch.operators import alerts as A
 from chillwatch.plans import alerts as P
 from chillwatch.schemas import RAW_READINGS
@@ -20,7 +20,7 @@ JOBS = ["actionable_alerts", "alert_priority", "alert_blocks", "alert_counts", "
 
 @pytest.mark.parametrize("job", JOBS)
 def test_matches_sql(spark, medium_dir, job):
-    assert_same_rows(getattr(P, job)(spark, medium_dir), duck(medium_dir), reference_sql.statement(job))
+    assert_same_rows(getattr(P, job)(spark, medium_dir), duck(medium_dir), sql_statements.statement(job))
 
 
 @pytest.mark.parametrize("job", ["quality_gate", "alert_digest"])
@@ -35,7 +35,7 @@ def test_matches_sql_on_clean_rows(spark, medium_dir, job, tmp_path):
                 f"TO '{clean}/raw_readings.parquet' (FORMAT parquet)")
     df = getattr(P, job)(spark, clean)
     assert df.count() > 0
-    assert_same_rows(df, duck(clean), reference_sql.statement(job))
+    assert_same_rows(df, duck(clean), sql_statements.statement(job))
 
 
 def test_fingerprint_ignores_order_and_sees_changes(spark, medium_dir):
@@ -98,7 +98,7 @@ def _brute_force_replay(data_dir):
     con = duck(data_dir)
     con.execute("CREATE TABLE all_raw AS SELECT * FROM read_parquet('%s/raw_readings.parquet')" % data_dir)
     runs = con.execute("SELECT DISTINCT run_id, started_at, send_ok FROM alert_runs ORDER BY started_at, run_id").fetchall()
-    sql = reference_sql.statement("actionable_alerts")
+    sql = sql_statements.statement("actionable_alerts")
     state, out = None, {}
     for run_id, started, send_ok in runs:
         con.execute(f"CREATE OR REPLACE VIEW raw_readings AS SELECT * FROM all_raw WHERE ingested_at <= TIMESTAMP '{started}'")

@@ -108,10 +108,20 @@ def test_rejects_dead_letters_and_summary(spark, medium_dir, expected):
     assert total == len(expected)
 
 
-def test_batch_load_is_idempotent(spark, medium_dir, expected):
+def test_batch_load_is_idempotent(spark, medium_dir, expected, tmp_path):
     loaded = P.batch_load_messages(spark, medium_dir)
     assert loaded.count() == sum(1 for v in expected.values() if v[0] is None and v[3] is None)
     assert loaded.select("ingested_at").distinct().count() == 1
+    tables = [str(tmp_path / t) for t in ("raw", "dead", "rejects")]
+    messages = read_table(spark, medium_dir, "sensor_messages")
+    assert P.load_messages(messages, *tables) is True
+    assert P.load_messages(messages, *tables) is False
+    from chillwatch.sources import sinks
+    dead = {(r.partition, r.offset): r.error_kind for r in sinks.read_loads(spark, tables[1]).collect()}
+    assert dead == {k: v[0] for k, v in expected.items() if v[0]}
+    rejects = {(r.partition, r.offset): r.reason for r in sinks.read_loads(spark, tables[2]).collect()}
+    assert rejects == {k: v[3] for k, v in expected.items() if v[0] is None and v[3]}
+    assert P.read_raw(spark, tables[0]).count() == loaded.count()
 
 
 def test_redeliveries_match_sql(spark, medium_dir):

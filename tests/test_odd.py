@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from chillwatch import reference_sql
+from chillwatch import sql_statements
 from chillwatch.plans import alerts, ingest, quality, rate, summary, transit
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
@@ -29,9 +29,9 @@ def odd_dir():
     return os.path.join(data_root(), "odd")
 
 
-@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("name", sql_statements.available())
 def test_odd_matches_sql(spark, odd_dir, name):
-    assert_same_rows(_job(name)(spark, odd_dir), duck(odd_dir), reference_sql.statement(name))
+    assert_same_rows(_job(name)(spark, odd_dir), duck(odd_dir), sql_statements.statement(name))
 
 
 def test_odd_messages(spark, odd_dir):

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chillwatch import reference_sql
+from chillwatch import sql_statements
 from chillwatch.operators import quality as Q
 from chillwatch.operators import rate as R
 from chillwatch.operators import summary as S
@@ -26,17 +26,17 @@ SUMMARY_JOBS = ["container_summary", "container_latest_reading", "duplicate_read
 
 @pytest.mark.parametrize("job", RATE_JOBS)
 def test_rate_matches_sql(spark, medium_dir, job):
-    assert_same_rows(getattr(RP, job)(spark, medium_dir), duck(medium_dir), reference_sql.statement(job))
+    assert_same_rows(getattr(RP, job)(spark, medium_dir), duck(medium_dir), sql_statements.statement(job))
 
 
 @pytest.mark.parametrize("job", QUALITY_JOBS)
 def test_quality_matches_sql(spark, medium_dir, job):
-    assert_same_rows(getattr(QP, job)(spark, medium_dir), duck(medium_dir), reference_sql.statement(job))
+    assert_same_rows(getattr(QP, job)(spark, medium_dir), duck(medium_dir), sql_statements.statement(job))
 
 
 @pytest.mark.parametrize("job", SUMMARY_JOBS)
 def test_summary_matches_sql(spark, medium_dir, job):
-    assert_same_rows(getattr(SP, job)(spark, medium_dir), duck(medium_dir), reference_sql.statement(job))
+    assert_same_rows(getattr(SP, job)(spark, medium_dir), duck(medium_dir), sql_statements.statement(job))
 
 
 def _reading(cid, t, h, ts_hour=1, commodity="Avocado"):

@@ -71,17 +71,20 @@ def test_transit_and_alert_streams_restart(spark, split_raw):
         R.spoilage_risk(R.clean_telemetry(raw)), R.price_list(spark))))
 
 
-def test_summary_stream_restart(spark, split_raw):
+def test_summary_stream_restart_and_compaction(spark, split_raw):
     d, folder, staged = split_raw
     _land(staged, folder, 0)
     table, ckpt = f"{d}/summary", f"{d}/ckpt-summary"
     J.start_container_summary(read_stream(spark, d, "raw_readings", 1), table, ckpt).awaitTermination()
+    first = J.compact_summary(spark, table)
+    assert first is not None
     _land(staged, folder, 1)
     _land(staged, folder, 2)
     J.start_container_summary(read_stream(spark, d, "raw_readings", 1), table, ckpt).awaitTermination()
-    got = J.read_summary(spark, table)
     want = S.container_summary(read_table(spark, d, "raw_readings"))
-    _same(got, want)
+    _same(J.read_summary(spark, table), want)
+    assert J.compact_summary(spark, table) > first
+    _same(J.read_summary(spark, table), want)
 
 
 def test_ingest_and_router_streams_restart(spark, small_dir, tmp_path):

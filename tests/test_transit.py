@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from chillwatch import reference_sql
+from chillwatch import sql_statements
 from chillwatch.operators import transit as T
 from chillwatch.plans import transit as P
 from chillwatch.schemas import MARKET_PRICES, RAW_READINGS, ROUTE_DISTANCES
@@ -22,7 +22,7 @@ JOBS = ["risk_telemetry", "transit_arbitrage", "alternative_market_options", "ra
 @pytest.mark.parametrize("job", JOBS)
 def test_matches_sql(spark, medium_dir, job):
     df = getattr(P, job)(spark, medium_dir)
-    assert_same_rows(df, duck(medium_dir), reference_sql.statement(job))
+    assert_same_rows(df, duck(medium_dir), sql_statements.statement(job))
 
 
 def test_recommendations_one_per_container(spark, medium_dir):
