@@ -34,3 +34,24 @@ def approx_active_containers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.ingest_lag_quantiles(_raw(spark, data_dir))
+
+
+def daily_temperature_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cold-chain compliance: per container and day, readings above each temperature tier.
+
+    Rows with a container id and event time. One row per (container_id, day)
+    with at least one reading above 10 C: readings that day, readings above
+    10, 12 and 15 C (the tiers of the transit risk rules), and the lowest and
+    highest temperature (nulls ignored; NaN counts as the highest).
+    """
+    from pyspark.sql import functions as F
+    raw = _raw(spark, data_dir).where(F.col("container_id").isNotNull() & F.col("event_timestamp").isNotNull())
+    t = F.col("temperature_c")
+    daily = raw.groupBy("container_id", F.to_date("event_timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(t > 10).alias("above_10c"),
+        F.count_if(t > 12).alias("above_12c"),
+        F.count_if(t > 15).alias("above_15c"),
+        F.min(t).alias("min_temp_c"),
+        F.max(t).alias("max_temp_c"))
+    return daily.where(F.col("above_10c") > 0)

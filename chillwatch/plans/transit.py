@@ -117,3 +117,21 @@ def duplicate_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (dupes(prices, "market_prices", "commodity", "market")
             .unionByName(dupes(routes, "route_distances", "origin", "market")))
+
+
+def commodity_market_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commodity and destination market: how much cargo arrives at risk, and the premium at stake.
+
+    Over transit_arbitrage rows (duplicated dimension keys count each time).
+    One row per (commodity, destination), nulls forming their own groups:
+    readings, priced_readings (a price row matched), at_risk_readings and the
+    summed spoilage_arbitrage_value of at-risk rows (nulls ignored, 0 if none).
+    """
+    transit = transit_arbitrage(spark, data_dir)
+    at_risk = F.col("container_status") == "AT RISK"
+    return transit.groupBy("commodity", "destination").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("price_per_kg").isNotNull()).alias("priced_readings"),
+        F.count_if(at_risk).alias("at_risk_readings"),
+        F.coalesce(F.sum(F.when(at_risk, F.col("spoilage_arbitrage_value"))), F.lit(0))
+        .cast("decimal(22,2)").alias("at_risk_value"))

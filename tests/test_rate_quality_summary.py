@@ -21,7 +21,8 @@ from tests.compare import assert_same_rows, duck
 RATE_JOBS = ["clean_telemetry", "spoilage_risk", "rate_arbitrage", "arbitrage_alerts", "daily_health_mix",
              "container_reroute_gain", "family_tier_crosstab"]
 QUALITY_JOBS = ["check_not_null", "check_accepted_values", "transit_model_build", "rate_model_build"]
-SUMMARY_JOBS = ["container_summary", "container_latest_reading", "duplicate_readings", "hourly_conditions"]
+SUMMARY_JOBS = ["container_summary", "container_latest_reading", "duplicate_readings", "hourly_conditions",
+                "daily_temperature_excursions"]
 
 
 @pytest.mark.parametrize("job", RATE_JOBS)

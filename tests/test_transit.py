@@ -16,7 +16,8 @@ from tests.compare import assert_same_rows, duck
 
 JOBS = ["risk_telemetry", "transit_arbitrage", "alternative_market_options", "ranked_alternatives",
         "reroute_recommendations", "latest_reroute_recommendations", "route_risk_exposure",
-        "at_risk_containers", "vanished_containers", "dimension_misses", "duplicate_dimension_keys"]
+        "at_risk_containers", "vanished_containers", "dimension_misses", "duplicate_dimension_keys",
+        "commodity_market_exposure"]
 
 
 @pytest.mark.parametrize("job", JOBS)
