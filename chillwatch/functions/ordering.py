@@ -23,10 +23,3 @@ def desc_nulls_last_ts(c: str | Column) -> list[Column]:
     c = F.col(c) if isinstance(c, str) else c
     # Microseconds before the epoch: exact on zone-less timestamps, no time zone involved.
     return [c.isNull(), F.timestamp_diff("MICROSECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))]
-
-
-def sort_struct(keys: list[Column], payload: list[str], name_prefix: str = "_k") -> Column:
-    """A struct of ordering keys followed by payload columns (min picks the first row)."""
-    fields = [k.alias(f"{name_prefix}{i}") for i, k in enumerate(keys)]
-    fields += [F.col(p).alias(p) for p in payload]
-    return F.struct(*fields)
