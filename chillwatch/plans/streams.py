@@ -48,7 +48,8 @@ def stream_message_router(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_container_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "summary-stream")
     _drain(J.start_container_summary(read_stream(spark, data_dir, "raw_readings", 1), f"{work}/summary",
-                                     f"{work}/checkpoint"))
+                                     f"{work}/checkpoint",
+                                     state_partitions=spark.sparkContext.defaultParallelism))
     return J.read_summary(spark, f"{work}/summary")
 
 

@@ -16,6 +16,7 @@ from chillwatch.operators import rate as R
 from chillwatch.operators import summary as S
 from chillwatch.operators import transit as T
 from chillwatch.schemas import RAW_COLUMNS
+from chillwatch.session import session_conf
 from chillwatch.sources import sinks
 from chillwatch.sources.tables import spread
 
@@ -72,7 +73,8 @@ def start_router(messages: DataFrame, telemetry_table: str, dead_letter_table: s
 
 
 def start_container_summary(raw: DataFrame, summary_table: str, checkpoint: str,
-                            trigger: dict | None = None, name: str = "container-summary") -> StreamingQuery:
+                            trigger: dict | None = None, name: str = "container-summary",
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Keep the per-container summary current.
 
     A streaming aggregate (running maximum, exact decimal sums and counts,
@@ -81,6 +83,10 @@ def start_container_summary(raw: DataFrame, summary_table: str, checkpoint: str,
     table, and :func:`read_summary` resolves each group to its newest row.
     No watermark: late readings still update their group and groups never
     expire; state grows with the number of groups, not with the readings.
+
+    ``state_partitions`` fixes the number of state-store partitions when the
+    query first starts (a restart keeps the number recorded in its
+    checkpoint); by default it is ``spark.sql.shuffle.partitions``.
     """
     summary = S.container_summary(raw)
 
@@ -88,7 +94,11 @@ def start_container_summary(raw: DataFrame, summary_table: str, checkpoint: str,
         sinks.write_load(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), summary_table,
                          _batch_id(name, batch_id))
 
-    return _start(summary.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger, name)
+    writer = summary.writeStream.outputMode("update").foreachBatch(upsert)
+    if state_partitions is None:
+        return _start(writer, checkpoint, trigger, name)
+    with session_conf(raw.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return _start(writer, checkpoint, trigger, name)
 
 
 def _snapshots(summary_table: str) -> str:
