@@ -6,9 +6,10 @@ third of the work. Here the rows are range-partitioned on (key, order keys):
 the sampler splits a hot key over as many partitions as its size needs. Each
 partition numbers its own slice with a window on (partition id, key), which
 is clustered and balanced, and a key that spans several partitions gets the
-row counts of its earlier slices added. That offset table has at most two
-rows per partition, so broadcasting it is bounded by the partition count, not
-by the data.
+row counts of its earlier slices added. A key cut by a boundary appears in
+the offset table once per slice it spans, and every slice boundary cuts at
+most one key, so the table has fewer than twice as many rows as there are
+partitions: broadcasting it is bounded by the partition count, not by the data.
 
 The numbered slices are written once as a parquet table under the session's
 checkpoint folder before the counts are taken, so the numbering and the
@@ -35,9 +36,11 @@ def distributed_row_number(df: DataFrame, key: str, order: list[Column], out_col
     arbitrary order, so the order should be total up to identical rows.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_last(), *order)
-              .withColumn("_pid", F.spark_partition_id()))
+    sort = [F.col(key).asc_nulls_last(), *order]
+    # Without an explicit count adaptive execution may merge small neighbouring
+    # ranges; the slice ids are read from the written table, so they stay consistent.
+    ranged = (df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort))
+    ranged = ranged.withColumn("_pid", F.spark_partition_id())
     local_w = Window.partitionBy("_pid", key).orderBy(*order)
     slices = f"{work_root(spark).rstrip('/')}/ranked-{uuid.uuid4().hex[:12]}"
     ranged.withColumn("_local_rank", F.row_number().over(local_w)).write.parquet(slices)
