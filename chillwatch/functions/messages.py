@@ -38,8 +38,7 @@ def parse(value: str | Column = "value") -> Column:
 
 def object_keys(parsed: Column) -> Column:
     """Top-level keys of a JSON object; null when the message is not an object."""
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"),
-                  F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>")))
+    return F.map_keys(F.try_variant_get(parsed, "$", "map<string,variant>"))
 
 
 def field(parsed: Column, key: str) -> Column:

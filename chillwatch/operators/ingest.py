@@ -23,6 +23,8 @@ from chillwatch.schemas import READING_COLUMNS
 MALFORMED, MISSING_FIELDS, TEMPERATURE_OUT_OF_BOUNDS = "malformed", "missing_fields", "temperature_out_of_bounds"
 BAD_TIMESTAMP, VALUE_TOO_LONG, BAD_NUMBER = "bad_timestamp", "value_too_long", "bad_number"
 LOADED = "loaded"
+OUTCOMES = (LOADED, MALFORMED, MISSING_FIELDS, TEMPERATURE_OUT_OF_BOUNDS, BAD_TIMESTAMP, VALUE_TOO_LONG, BAD_NUMBER)
+OUTCOME_METRICS = "message_outcomes"
 
 VALIDATION_COLUMNS = ["partition", "offset", "is_valid", "error_kind", "error", "missing_fields"]
 DECODED_COLUMNS = ["partition", "offset", "container_id", "commodity", "origin", "destination",
@@ -92,8 +94,12 @@ def classify(messages: DataFrame) -> DataFrame:
     decoded = checked.select("*", *_decoded_columns(F.col("_v")))
     reason = F.when(F.col("is_valid"), _load_reason(decoded))
     out = decoded.withColumn("load_reason", reason)
-    return (out.withColumn("outcome", F.coalesce("error_kind", "load_reason", F.lit(LOADED)))
-            .drop("_v", "_keys"))
+    classified = (out.withColumn("outcome", F.coalesce("error_kind", "load_reason", F.lit(LOADED)))
+                  .drop("_v", "_keys"))
+    # Per-outcome message counts, reported with every action on the result. Filters on
+    # the outcome stay above this point, so each message is parsed and checked once.
+    return classified.observe(OUTCOME_METRICS, *[
+        F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
 
 
 def decode(messages: DataFrame) -> DataFrame:

@@ -36,11 +36,10 @@ def distributed_row_number(df: DataFrame, key: str, order: list[Column], out_col
     arbitrary order, so the order should be total up to identical rows.
     """
     spark = df.sparkSession
-    sort = [F.col(key).asc_nulls_last(), *order]
-    # Without an explicit count adaptive execution may merge small neighbouring
-    # ranges; the slice ids are read from the written table, so they stay consistent.
-    ranged = (df.repartitionByRange(num_partitions, *sort) if num_partitions else df.repartitionByRange(*sort))
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                              spark.sparkContext.defaultParallelism)
+    ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_last(), *order)
+              .withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", key).orderBy(*order)
     slices = f"{work_root(spark).rstrip('/')}/ranked-{uuid.uuid4().hex[:12]}"
     ranged.withColumn("_local_rank", F.row_number().over(local_w)).write.parquet(slices)
