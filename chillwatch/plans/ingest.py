@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chillwatch.operators import ingest as I
-from chillwatch.schemas import RAW_COLUMNS
+from chillwatch.schemas import RAW_COLUMNS, RAW_READINGS
 from chillwatch.session import new_work_dir
 from chillwatch.sources import sinks
 from chillwatch.sources.tables import read_table
@@ -59,7 +59,7 @@ def batch_identity(messages: DataFrame) -> str:
 
 
 def load_messages(messages: DataFrame, raw_table: str, dead_letter_table: str, reject_table: str,
-                  load_id: str | None = None) -> bool:
+                  load_id: str | None = None, raw_table_name: str | None = None) -> bool:
     """Load a stored batch of messages: dead letters, load rejects and raw rows, idempotently.
 
     Two passes over the messages and no cache of the whole batch: the first
@@ -67,6 +67,8 @@ def load_messages(messages: DataFrame, raw_table: str, dead_letter_table: str, r
     which is split into dead letters and rejects; the second writes the
     loaded rows. The raw partition is written last and marks the load as
     done. Returns False (and writes nothing) when this batch was already loaded.
+    With ``raw_table_name`` the raw table is also created in the catalog if
+    absent and the new load is registered there.
     """
     spark = messages.sparkSession
     load_id = load_id or batch_identity(messages)
@@ -81,6 +83,9 @@ def load_messages(messages: DataFrame, raw_table: str, dead_letter_table: str, r
     sinks.write_load(I.dead_letters(unloaded), dead_letter_table, load_id)
     sinks.write_load(I.load_rejects(unloaded), reject_table, load_id)
     sinks.write_load(I.loadable_readings(classified), raw_table, load_id)
+    if raw_table_name:
+        sinks.register_table(spark, raw_table_name, raw_table, RAW_READINGS)
+        sinks.add_load(spark, raw_table_name, load_id)
     return True
 
 

@@ -51,3 +51,23 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def _ddl_type(data_type) -> str:
+    return data_type.simpleString().upper()
+
+
+def register_table(spark: SparkSession, name: str, table: str, schema) -> None:
+    """Create catalog table ``name`` over the load-partitioned folder ``table`` if it does not exist.
+
+    SQL clients can then read the loads by name; :func:`add_load` registers
+    each new load partition.
+    """
+    columns = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, load_id STRING) "
+              f"USING parquet PARTITIONED BY (load_id) LOCATION '{table.rstrip('/')}'")
+
+
+def add_load(spark: SparkSession, name: str, load_id: str) -> None:
+    """Register one written load as a partition of catalog table ``name``."""
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (load_id = '{load_id}')")

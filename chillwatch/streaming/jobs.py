@@ -15,7 +15,7 @@ from chillwatch.operators import ingest as I
 from chillwatch.operators import rate as R
 from chillwatch.operators import summary as S
 from chillwatch.operators import transit as T
-from chillwatch.schemas import RAW_COLUMNS
+from chillwatch.schemas import RAW_COLUMNS, RAW_READINGS
 from chillwatch.session import session_conf
 from chillwatch.sources import sinks
 from chillwatch.sources.tables import spread
@@ -35,13 +35,16 @@ def _start(writer, checkpoint: str, trigger: dict | None, name: str) -> Streamin
 
 
 def start_ingest(messages: DataFrame, raw_table: str, dead_letter_table: str, reject_table: str,
-                 checkpoint: str, trigger: dict | None = None, name: str = "ingest") -> StreamingQuery:
+                 checkpoint: str, trigger: dict | None = None, name: str = "ingest",
+                 raw_table_name: str | None = None) -> StreamingQuery:
     """Validate, decode and load messages continuously.
 
     Per micro-batch: dead letters, load rejects and loaded raw rows (stamped
     with the batch's load time) are written to partition ``<name>-<batch>``
     of their tables. The raw partition goes last; a replayed batch rewrites
-    the same partitions, so each message is loaded at most once.
+    the same partitions, so each message is loaded at most once. With
+    ``raw_table_name`` the raw table is created in the catalog if absent and
+    every batch's partition is registered there.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         load_id = _batch_id(name, batch_id)
@@ -52,6 +55,10 @@ def start_ingest(messages: DataFrame, raw_table: str, dead_letter_table: str, re
             sinks.write_load(I.loadable_readings(classified), raw_table, load_id)
         finally:
             classified.unpersist()
+        if raw_table_name:
+            spark = batch.sparkSession
+            sinks.register_table(spark, raw_table_name, raw_table, RAW_READINGS)
+            sinks.add_load(spark, raw_table_name, load_id)
 
     return _start(messages.writeStream.foreachBatch(load), checkpoint, trigger, name)
 

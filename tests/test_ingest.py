@@ -180,3 +180,14 @@ def test_odd_messages(spark):
     assert routed[1].sink == "telemetry" and routed[1].payload == cases[1]
     letter = json.loads(routed[8].payload)
     assert set(letter) == {"corrupted_event", "error"} and letter["corrupted_event"] == cases[8]
+
+
+def test_loads_are_registered_in_the_catalog(spark, small_dir, tmp_path):
+    messages = read_table(spark, small_dir, "sensor_messages")
+    tables = [str(tmp_path / t) for t in ("raw", "dead", "rejects")]
+    P.load_messages(messages, *tables, raw_table_name="loaded_readings_test")
+    by_name = spark.sql("SELECT * FROM loaded_readings_test")
+    assert by_name.count() == P.read_raw(spark, tables[0]).count() > 0
+    assert P.load_messages(messages, *tables, raw_table_name="loaded_readings_test") is False
+    assert spark.table("loaded_readings_test").count() == by_name.count()
+    spark.sql("DROP TABLE loaded_readings_test")

@@ -93,7 +93,8 @@ def test_ingest_and_router_streams_restart(spark, small_dir, tmp_path):
     tables = (f"{d}/raw", f"{d}/dead", f"{d}/rejects")
     route_tables = (f"{d}/telemetry", f"{d}/dead_routed")
     def run():
-        J.start_ingest(stored_messages(spark, d, 1), *tables, f"{d}/ckpt-ingest").awaitTermination()
+        J.start_ingest(stored_messages(spark, d, 1), *tables, f"{d}/ckpt-ingest",
+                       raw_table_name="streamed_readings_test").awaitTermination()
         J.start_router(stored_messages(spark, d, 1), *route_tables, f"{d}/ckpt-router").awaitTermination()
     _land(staged, folder, 0)
     run()
@@ -106,6 +107,8 @@ def test_ingest_and_router_streams_restart(spark, small_dir, tmp_path):
     _same(loaded.drop("ingested_at"), I.loadable_readings(classified).drop("ingested_at"))
     assert sinks.read_loads(spark, tables[1]).count() == classified.where(~F.col("is_valid")).count()
     assert sinks.read_loads(spark, tables[2]).count() == classified.where(F.col("load_reason").isNotNull()).count()
+    assert spark.table("streamed_readings_test").count() == loaded.count()
+    spark.sql("DROP TABLE streamed_readings_test")
     telemetry = sinks.read_loads(spark, route_tables[0])
     dead = sinks.read_loads(spark, route_tables[1])
     assert telemetry.count() + dead.count() == classified.count()
