@@ -94,3 +94,28 @@ def test_duplicate_price_key_multiplies_rows(spark):
     n1 = T.transit_arbitrage(raw, prices, routes).count()
     n2 = T.transit_arbitrage(raw, doubled, routes).count()
     assert n2 - n1 == raw.where(F.col("destination") == "M").count()
+
+
+def test_ties_follow_event_time_then_market(spark):
+    # Invented readings. R5: two readings on one route, neither at risk, tie on distance:
+    # the newest (SAFE) reading wins, so the label is NO ACTION even though the older one was WARNING.
+    # R8: at risk on a 24 h route; two alternatives tie on travel time, the first market name wins.
+    readings = [
+        ("R5", "Avocado", "N", "M", 13.0, 60.0, 1.0, _ts(1), _ts(2)),
+        ("R5", "Avocado", "N", "M", 5.0, 60.0, 1.0, _ts(3), _ts(4)),
+        ("R8", "Avocado", "D", "J", 10.5, 60.0, 1.0, _ts(1), _ts(2)),
+    ]
+    routes = [("N", "M", 170.0, 8.0), ("N", "P", 210.0, 7.0), ("D", "J", 280.0, 24.0),
+              ("D", "Chandigarh", 230.0, 6.0), ("D", "Agra", 230.0, 6.0)]
+    prices = [("Avocado", "J", Decimal("4.80"), Decimal("1.15"))]
+    raw = spark.createDataFrame(readings, RAW_READINGS)
+    p, r = spark.createDataFrame(prices, MARKET_PRICES), spark.createDataFrame(routes, ROUTE_DISTANCES)
+    transit = T.transit_arbitrage(raw, p, r)
+    arb = {(x.container_id, x.event_timestamp): x for x in transit.collect()}
+    assert arb[("R8", _ts(1))].container_status == "AT RISK"
+    assert arb[("R8", _ts(1))].spoilage_arbitrage_value == Decimal("0.72")
+    for options in (T.alternative_market_options(transit, p, r), T.reading_best_options(transit, p, r)):
+        recs = {x.container_id: x for x in T.reroute_recommendations(options).collect()}
+        assert recs["R5"].alternative_market == "P" and recs["R5"].reroute_recommendation == "NO ACTION"
+        assert recs["R5"].temperature_c == 5.0
+        assert recs["R8"].alternative_market == "Agra" and recs["R8"].reroute_recommendation == "REROUTE RECOMMENDED"
