@@ -35,7 +35,10 @@ def actionable_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.prioritise(actionable_alerts(spark, data_dir))
+    # The alert set (at most one row per container) is written once, so numbering it
+    # (which samples its input, then sorts it) does not run the transit models twice.
+    alerts = sinks.materialize(actionable_alerts(spark, data_dir), new_work_dir(spark, "alert-set"))
+    return A.prioritise(alerts)
 
 
 def alert_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
