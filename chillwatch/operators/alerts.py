@@ -200,7 +200,9 @@ def replay_runs(raw: DataFrame, prices: DataFrame, routes: DataFrame, runs: Data
     first_fail = raw.where(failing).agg(F.min("ingested_at").alias("f")).first()["f"]
 
     transit = T.transit_arbitrage(seen, prices, routes, carry=("run_first",))
-    options = T.reading_best_options(transit, prices, routes, carry=("run_first",))
+    # The per-trip lookup needs only the trips, so it is built without the run assignment.
+    options = T.reading_best_options(transit, prices, routes, carry=("run_first",),
+                                     trips=T.transit_arbitrage(raw, prices, routes))
     per_run = options.groupBy("container_id", "run_first").agg(F.min(T.rank_struct()).alias("_best"))
     running = Window.partitionBy("container_id").orderBy("run_first")
     cum = per_run.withColumn("_cum", F.min("_best").over(running.rowsBetween(Window.unboundedPreceding, 0)))

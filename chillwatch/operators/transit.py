@@ -189,16 +189,19 @@ def trip_best_alternatives(transit: DataFrame, prices: DataFrame, routes: DataFr
 
 
 def reading_best_options(transit: DataFrame, prices: DataFrame, routes: DataFrame,
-                         carry: tuple[str, ...] = ()) -> DataFrame:
+                         carry: tuple[str, ...] = (), trips: DataFrame | None = None) -> DataFrame:
     """Each reading with its single best alternative (readings without one are dropped).
 
     Same columns as :func:`alternative_market_options`, one row per reading
     (or per copy of a reading multiplied by a duplicated dimension key).
+    ``trips`` may name cheaper transit rows covering at least the same trips
+    to build the per-trip lookup from (by default ``transit`` itself).
     """
     # The lookup is materialised once (a narrow pass: trip columns only), so its
     # size check and the broadcast read the same small result.
     spark = transit.sparkSession
-    lookup = bounded_broadcast(materialize(trip_best_alternatives(transit, prices, routes),
+    lookup = bounded_broadcast(materialize(trip_best_alternatives(trips if trips is not None else transit,
+                                                                  prices, routes),
                                            new_work_dir(spark, "trip-best")))
     readings = transit.select("container_id", "commodity", "origin",
                               F.col("destination").alias("current_destination"),
