@@ -71,3 +71,13 @@ def test_scans_are_pruned(spark, small_dir):
     text = plan(rate.arbitrage_alerts(spark, small_dir))
     schema = re.search(r"ReadSchema: (struct<[^\n]*>)", text).group(1)
     assert "vibration_g" not in schema and "ingested_at" not in schema
+
+
+def test_outcome_filters_do_not_reparse_messages(spark, small_dir):
+    from chillwatch.operators import ingest as I
+    from chillwatch.sources.tables import read_table
+    df = I.loadable_readings(I.classify(read_table(spark, small_dir, "sensor_messages")))
+    optimized = df._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in optimized.split("\n") if "Filter" in line]
+    assert filters and not any("parseJson" in line for line in filters)
+    assert optimized.count("parseJson") == 2  # once strictly, once after rewriting bare NaN/Infinity
