@@ -25,7 +25,9 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
         reader = reader.option(k, v)
     return reader.load().select(
         F.col("partition").cast("int").alias("partition"), F.col("offset").cast("bigint").alias("offset"),
-        F.col("timestamp").cast("timestamp_ntz").alias("published_at"),
+        # Broker time as UTC wall-clock time, whatever the session time zone.
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz"))
+        .alias("published_at"),
         F.col("value").cast("string").alias("value"))
 
 
