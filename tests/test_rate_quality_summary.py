@@ -99,7 +99,10 @@ def test_summary_mean_is_partition_independent(spark, medium_dir):
         str(x) == str(y) for x, y in zip(sorted(a, key=key), sorted(b, key=key)))
 
 
-def test_approx_active_containers_within_error(spark, medium_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_active_containers_within_error(spark, folder):
+    from tests.conftest import data_root
+    medium_dir = f"{data_root()}/{folder}"
     con = duck(medium_dir)
     exact = dict(((str(d), c), n) for d, c, n in con.execute(
         "SELECT CAST(event_timestamp AS DATE), commodity, count(DISTINCT upper(container_id)) FROM raw_readings "
@@ -111,7 +114,10 @@ def test_approx_active_containers_within_error(spark, medium_dir):
     assert ok >= 0.95 * len(got)
 
 
-def test_lag_quantiles_are_close_in_rank(spark, medium_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lag_quantiles_are_close_in_rank(spark, folder):
+    from tests.conftest import data_root
+    medium_dir = f"{data_root()}/{folder}"
     con = duck(medium_dir)
     lags = {}
     for day, lag in con.execute(
