@@ -118,8 +118,10 @@ def run_alerts(raw: DataFrame, prices: DataFrame, routes: DataFrame, outbox_tabl
         return nothing
     if decision["sent"]:
         message = A.digest(A.prioritise(alerts), title).withColumn("signature", F.lit(fp["signature"]))
-        path = f"{outbox_table.rstrip('/')}/signature={fp['signature']}"
-        message.select(*[c for c in OUTBOX_SCHEMA.names if c != "signature"]).write.mode("overwrite").parquet(path)
+        # One partition per send, so a set sent again later (after an empty run re-armed it) is appended.
+        import time
+        path = f"{outbox_table.rstrip('/')}/sent_at_ns={time.time_ns()}"
+        message.select(*[c for c in OUTBOX_SCHEMA.names if c != "signature"]).write.parquet(path)
         write_state(spark, state_table, decision["state_after"])
         return spark.read.parquet(path).withColumn("signature", F.lit(fp["signature"])).select(*OUTBOX_SCHEMA.names)
     return nothing

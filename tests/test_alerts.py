@@ -92,6 +92,8 @@ def test_run_sequence(spark, medium_dir, tmp_path):
         [("X1", "Mango", "A", "B", 5.0, None, 1.0, dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2))], RAW_READINGS))
     before = P.read_state(spark, state)
     assert run(bad) == [] and P.read_state(spark, state) == before
+    # Three sends in all: the first set, the changed set, and the same changed set again after re-arming.
+    assert spark.read.parquet(outbox).count() == 3
 
 
 def _brute_force_replay(data_dir):
