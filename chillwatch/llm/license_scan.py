@@ -62,14 +62,14 @@ def _tokens(text: str) -> list[int]:
     return words.find_words(*words.text_bytes(column), _LETTERS).hash.tolist()
 
 
-def count_tokens(docs: DataFrame, tokens: list[int]) -> dict[int, int]:
+def count_tokens(docs: DataFrame, tokens: list[int], letters: words.Alphabet = _LETTERS) -> dict[int, int]:
     """How often each of the given word hashes occurs in all texts."""
     wanted = np.sort(np.array(tokens, np.uint64))
 
     def count(batches):
         total = np.zeros(len(wanted), np.int64)
         for batch in batches:
-            found = words.find_words(*words.text_bytes(batch.column(0)), _LETTERS).hash
+            found = words.find_words(*words.text_bytes(batch.column(0)), letters).hash
             total += np.bincount(lookup(found, wanted)[1], minlength=len(wanted))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(wanted))), pa.array(total)], ["token", "n"])
 
@@ -150,6 +150,7 @@ def scan(index: TemplateIndex, text: Column) -> Column:
     """``n_words`` and ``matches`` (label, template, containment, places: word numbers from 0) of each text."""
 
     @F.arrow_udf(f"struct<n_words:bigint,matches:{MATCHES}>")
+    @words.in_slices
     def find(column: pa.Array) -> pa.Array:
         found = words.find_words(*words.text_bytes(column), _LETTERS)
         at, token = lookup(found.hash, index.hashes)

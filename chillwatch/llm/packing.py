@@ -36,6 +36,7 @@ def measure(text: Column) -> Column:
     """
 
     @F.arrow_udf("struct<length:bigint,clusters:array<bigint>>")
+    @words.in_slices
     def make(column: pa.Array) -> pa.Array:
         found = words.find_words(*words.text_bytes(column), _LETTERS)
         members, bounds = words.shingles(found, SHINGLE)

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chillwatch.llm import text as words
@@ -91,9 +90,9 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def in_order(rows: DataFrame, order: str) -> DataFrame:
-    """``rows`` dealt into sorted ranges of the whole-number column ``order``, ready for :func:`with_next`.
+    """``rows`` dealt into ranges of the whole-number column ``order``, ready for :func:`following`.
 
-    Each range ends with a copy (``_guest``) of the first row of the next one, the
+    Each range also has a copy (``_guest``) of the first row of the next one, the
     last range with the very first row, so that no task needs more than its range.
     Nulls come first; rows that tie follow the hash of all their columns.
     """
@@ -115,28 +114,9 @@ def in_order(rows: DataFrame, order: str) -> DataFrame:
     copies = (rows.where(key.isin(list(follows))).join(F.broadcast(guests), key == F.col("_first"))
               .drop("_first").withColumnRenamed("_place", "_range").withColumn("_guest", F.lit(True)))
     return (dealt.withColumn("_guest", F.lit(False)).unionByName(copies)
-            .repartitionById(len(limits) + 1, F.col("_range"))
-            .sortWithinPartitions("_range", "_guest", order, F.xxhash64(*rows.columns)))
-
-
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows from :func:`in_order` with ``next_<column>``: the ``columns`` of the row that follows each."""
-    names = rows.columns
-    kept = [c for c in names if c not in ("_range", "_guest")]
-
-    def follow(batches):
-        last = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            if not table.num_rows:
-                continue
-            here, after = table.slice(0, table.num_rows - 1), table.slice(1)
-            last = table.slice(table.num_rows - 1).combine_chunks().to_batches()[0]
-            out = here.select(kept)
-            for c in columns:
-                out = out.append_column(f"next_{c}", after.column(c))
-            yield from out.filter(pc.invert(here.column("_guest"))).combine_chunks().to_batches()
-
-    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    schema = ", ".join([f"`{c}` {types[c]}" for c in kept] + [f"`next_{c}` {types[c]}" for c in columns])
-    return rows.mapInArrow(follow, schema)
+            .withColumn("_tie", F.xxhash64(*rows.columns)).repartitionById(len(limits) + 1, F.col("_range")))
+
+
+def following(column: str, order: str) -> Column:
+    """The value of ``column`` in the next row, for rows from :func:`in_order` (null for the copied rows)."""
+    return F.lead(column).over(Window.partitionBy("_range").orderBy("_guest", order, "_tie"))

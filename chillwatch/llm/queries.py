@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chillwatch.llm import decontamination, license_scan, packing, phrases, resampling, sharding, similar_texts, token_counts, url_rules
+from chillwatch.llm import (decontamination, katz, license_scan, packing, phrases, resampling, sharding, similar_texts,
+                            token_counts, url_rules)
 from chillwatch.sources.tables import table_path
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -72,12 +73,19 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     The edited copy has its last quarter replaced by the beginning of the next document.
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = phrases.in_order(docs, "doc_id").withColumn("fingerprint", phrases.fingerprint(F.col("text")))
-    rows = phrases.with_next(marked, ["text", "fingerprint"]).withColumn("n_chars", F.length("text").cast("long"))
-    edited = F.expr("concat(left(text, int(n_chars - n_chars div 4)), left(next_text, int(n_chars div 4)))")
-    rows = rows.withColumn("edited", edited)
-    return (rows.select("doc_id", "n_chars", F.sha2(F.col("edited"), 256).alias("edited_sha256"), "fingerprint",
-                        phrases.fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint")
-            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                    phrases.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                    phrases.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))
+    rows = phrases.in_order(docs, "doc_id").withColumn("next_text", phrases.following("text", "doc_id"))
+    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
+    edited = F.expr("concat(left(text, int(n_chars - n_chars div 4)), left(coalesce(next_text, ''), int(n_chars div 4)))")
+    marked = (rows.withColumn("edited", edited).withColumn("edited_sha256", F.sha2("edited", 256))
+              .withColumn("fingerprint", phrases.fingerprint(F.col("text")))
+              .withColumn("edited_fingerprint", phrases.fingerprint(F.col("edited"))).drop("text", "next_text", "edited")
+              .withColumn("next_fingerprint", phrases.following("fingerprint", "doc_id")).where(~F.col("_guest")))
+    return marked.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                         phrases.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                         phrases.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a model of the four fifths that are not held out, and under word frequencies."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return katz.score_texts(_table(spark, data_dir, "documents"), held_out)

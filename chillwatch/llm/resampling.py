@@ -81,6 +81,7 @@ def log_weight(model: WeightModel, text: Column) -> Column:
     """Log ratio of a text's probability under the target and the raw model (0 for null or empty)."""
 
     @F.arrow_udf("double")
+    @words.in_slices
     def weigh(column: pa.Array) -> pa.Array:
         total = np.zeros(len(column))
         for bucket, number in _features(column):

@@ -66,6 +66,7 @@ def sketch(text: Column) -> Column:
     """``form``, ``bands`` (empty for a text without words) and ``marks`` of each text."""
 
     @F.arrow_udf("struct<form:binary,bands:array<bigint>,marks:binary>")
+    @words.in_slices
     def make(column: pa.Array) -> pa.Array:
         data, offsets = words.text_bytes(column)
         found = words.find_words(data, offsets, _LETTERS)
@@ -198,6 +199,7 @@ def shingle_sets(text: Column) -> Column:
     """The distinct shingle hashes of each text, as bytes."""
 
     @F.arrow_udf("binary")
+    @words.in_slices
     def make(column: pa.Array) -> pa.Array:
         found = words.find_words(*words.text_bytes(column), _LETTERS)
         members, bounds = words.shingles(found, SHINGLE)

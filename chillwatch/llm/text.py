@@ -8,7 +8,8 @@ as word bytes, so a letter outside ASCII is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -170,3 +171,25 @@ def word_hash(word: str, letters: Alphabet) -> int:
     """The hash that :func:`find_words` gives a single word."""
     data = np.frombuffer(word.encode(), np.uint8)
     return int(span_hashes(data, np.array([0]), np.array([len(data)]), letters.code)[0])
+
+
+def slices(column: pa.Array, size: int = 1 << 23, rows: int = 1 << 15) -> Iterator[tuple[int, int]]:
+    """Cut a string column into stretches of at most ``size`` bytes (or one text) and ``rows`` rows."""
+    _, offsets = text_bytes(column)
+    at = 0
+    while at < len(column):
+        to = int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1
+        to = min(max(to, at + 1), at + rows, len(column))
+        yield at, to
+        at = to
+
+
+def in_slices(work: Callable[[pa.Array], pa.Array], size: int = 1 << 23) -> Callable[[pa.Array], pa.Array]:
+    """Run ``work`` on one slice of a column after the other, so that its memory doesn't grow with the batch."""
+
+    @wraps(work)
+    def run(column: pa.Array) -> pa.Array:
+        parts = [work(column.slice(a, b - a)) for a, b in slices(column, size)]
+        return pa.concat_arrays(parts) if parts else work(column)
+
+    return run

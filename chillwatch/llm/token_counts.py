@@ -127,6 +127,7 @@ def count_tokens(text: Column, costs: dict[bytes, int]) -> Column:
     table = PieceTable(costs)
 
     @F.arrow_udf("struct<n_words:bigint,n_tokens:bigint>")
+    @words.in_slices
     def count(column: pa.Array) -> pa.Array:
         data, offsets = words.text_bytes(column)
         found = words.find_words(data, offsets, _LETTERS)
