@@ -75,21 +75,25 @@ def passages(docs: DataFrame, seeds: np.ndarray, reach: int) -> DataFrame:
     ``seeds`` is the filter table; stretches go ``reach`` words beyond the first and last run.
     """
 
+    def stretches(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = words.find_words(*words.text_bytes(batch.column(1)), _LETTERS)
+        runs, bounds = words.shingles(found, SEED)
+        hits = np.flatnonzero(seeds[(runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+        text = np.searchsorted(bounds, hits, "right") - 1
+        at = hits - bounds[text] + found.bounds[text]
+        new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(at, prepend=0) > reach))
+        last = np.append(new[1:], len(hits)) - 1 if len(new) else new
+        start = np.maximum(at[new] - reach, found.bounds[text[new]])
+        end = np.minimum(at[last] + SEED + reach, found.bounds[text[new] + 1])
+        cut = lambda values, a, b: pa.array([values[i:j].view(np.int64) for i, j in zip(a, b)], pa.list_(pa.int64()))
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(text[new])), pa.array(start - found.bounds[text[new]]),
+             cut(found.hash, start, end), cut(runs[hits], new, last + 1)], ["doc_id", "first_word", "words", "seeds"])
+
     def find(batches):
         for batch in batches:
-            found = words.find_words(*words.text_bytes(batch.column(1)), _LETTERS)
-            runs, bounds = words.shingles(found, SEED)
-            hits = np.flatnonzero(seeds[(runs >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-            text = np.searchsorted(bounds, hits, "right") - 1
-            at = hits - bounds[text] + found.bounds[text]
-            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(at, prepend=0) > reach))
-            last = np.append(new[1:], len(hits)) - 1 if len(new) else new
-            start = np.maximum(at[new] - reach, found.bounds[text[new]])
-            end = np.minimum(at[last] + SEED + reach, found.bounds[text[new] + 1])
-            cut = lambda values, a, b: pa.array([values[i:j].view(np.int64) for i, j in zip(a, b)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text[new])), pa.array(start - found.bounds[text[new]]),
-                 cut(found.hash, start, end), cut(runs[hits], new, last + 1)], ["doc_id", "first_word", "words", "seeds"])
+            for a, b in words.slices(batch.column(1)):
+                yield stretches(batch.slice(a, b - a))
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(find, "doc_id long, first_word long, words array<long>, seeds array<long>"))

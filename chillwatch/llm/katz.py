@@ -50,7 +50,7 @@ def frequent_words(docs: DataFrame, n: int = CONTEXTS) -> np.ndarray:
 
     def count(batches):
         for batch in batches:
-            for a, b in words.slices(batch.column(0), 1 << 24):
+            for a, b in words.slices(batch.column(0)):
                 found = words.find_words(*words.text_bytes(batch.column(0).slice(a, b - a)), _LETTERS)
                 word, times = np.unique(found.hash, return_counts=True)
                 top = np.argsort(-times, kind="stable")[:n]
@@ -67,7 +67,7 @@ def _post(contexts: np.ndarray, parts: int):
     def post(batches):
         chunk = 0
         for batch in batches:
-            for a, b in words.slices(batch.column(1), 1 << 24):
+            for a, b in words.slices(batch.column(1), 1 << 23):
                 text = batch.column(1).slice(a, b - a)
                 found, n = words.find_words(*words.text_bytes(text), _LETTERS), b - a
                 count = np.diff(found.bounds) + 1
@@ -240,35 +240,52 @@ def build_model(by_context: np.ndarray, words_having: np.ndarray, tokens: int, t
     return Model(tokens, types, pair_discount, word_discount, unseen, count, backoff)
 
 
+_PARTIAL = "chunk long, ids array<long>, doc binary, n_tokens binary, n_known binary, base_score binary, score binary"
+
+
 def _score(model: Model):
-    """Sum the scores of each text's tokens within a part."""
-    names = ["place", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+    """Sum the scores of each text's tokens within a part; one row for each stretch of texts."""
 
     def score(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                get = lambda name, kind: np.frombuffer(r[name], kind)
-                chunks = np.array(r["chunks"], np.int64)
                 if r["ids"] is not None:
-                    n = len(r["ids"])
-                    none = pa.array(np.zeros(n, np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array((chunks << 15) + np.arange(n)), pa.array(r["ids"], pa.int64()),
-                                                      pa.array(np.zeros(n, bool)), none, none, pa.array(np.zeros(n)), pa.array(np.zeros(n))], names)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(r["chunks"]), pa.array([r["ids"]], pa.list_(pa.int64())), *[pa.array([b""])] * 5], _NAMES)
                     continue
+                get = lambda name, kind: np.frombuffer(r[name], kind)
                 pair, word, runs = get("pair", np.int64), get("word", np.int64), get("runs", np.uint32)
                 base = np.log10((word + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
                 full = model.log_probability(get("context", np.uint16), pair, word) / np.log(10)
                 times = get("times", np.uint32).astype(np.float64)
-                place, at = np.unique(chunks[get("chunk", np.uint32)] << 16 | get("doc", np.uint16), return_inverse=True)
+                place, at = np.unique(get("chunk", np.uint32).astype(np.int64) << 16 | get("doc", np.uint16), return_inverse=True)
                 total = lambda each: np.bincount(at, times * np.repeat(each, runs), len(place))
-                whole = lambda each: pa.array(total(each).astype(np.int64))
+                sums = [(place & 0xFFFF).astype(np.uint16), total(np.ones(len(word))).astype(np.uint32), total(word > 0).astype(np.uint32),
+                        total(base), total(full).astype(np.float32)]
+                cuts = np.searchsorted(place >> 16, np.arange(len(r["chunks"]) + 1))
+                split = [pa.array([c[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for c in sums]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((place >> 16) << 15 | place & (_HELD_OUT - 1)), pa.nulls(len(place), pa.int64()), pa.array((place & _HELD_OUT) > 0),
-                     whole(np.ones(len(word))), whole(word > 0), pa.array(total(base)), pa.array(total(full))], names)
+                    [pa.array(r["chunks"], pa.int64()), pa.nulls(len(r["chunks"]), pa.list_(pa.int64())), *split], _NAMES)
 
     return score
 
 
+_NAMES = ["chunk", "ids", "doc", "n_tokens", "n_known", "base_score", "score"]
+
+
+def _finish(table: pa.Table) -> pa.Table:
+    """Add up what the parts found for the texts of one stretch."""
+    ids = next(r for r in table.column("ids").to_pylist() if r is not None)
+    get = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    doc = get("doc", np.uint16)
+    held, at = np.zeros(len(ids), bool), doc & (_HELD_OUT - 1)
+    held[at] = doc >= _HELD_OUT
+    total = lambda name, kind: np.bincount(at, get(name, kind), len(ids))
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "held_out": held, "n_tokens": total("n_tokens", np.uint32).astype(np.int64),
+                     "n_known": total("n_known", np.uint32).astype(np.int64), "base_score": total("base_score", np.float64),
+                     "score": total("score", np.float32)})
+
+
 def score_texts(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS) -> DataFrame:
     """Learn from the ``docs`` that are not ``held_out`` and score all.
 
@@ -296,9 +313,6 @@ def score_texts(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS) ->
     # Frequent words are spread over parts, so the parts' sums leave them out.
     tokens, types, *having = (np.array([x or 0 for x in sums]) + _having(np.array(list(known.values())))).tolist()
     model = build_model(np.array(found, np.float64).reshape(-1, len(_COUNTS)), np.array([0, *having]), tokens, types, contexts)
-    scored = table.mapInArrow(_score(model), "place long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    return (scored.groupBy("place").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
-                                        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-                                        F.lit(tokens).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"),
-                                        F.sum("score").alias("score")).drop("place"))
-
+    scored = table.mapInArrow(_score(model), _PARTIAL).groupBy("chunk").applyInArrow(
+        _finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

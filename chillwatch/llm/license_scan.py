@@ -69,8 +69,9 @@ def count_tokens(docs: DataFrame, tokens: list[int], letters: words.Alphabet = _
     def count(batches):
         total = np.zeros(len(wanted), np.int64)
         for batch in batches:
-            found = words.find_words(*words.text_bytes(batch.column(0)), letters).hash
-            total += np.bincount(lookup(found, wanted)[1], minlength=len(wanted))
+            for a, b in words.slices(batch.column(0)):
+                found = words.find_words(*words.text_bytes(batch.column(0).slice(a, b - a)), letters).hash
+                total += np.bincount(lookup(found, wanted)[1], minlength=len(wanted))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(wanted))), pa.array(total)], ["token", "n"])
 
     rows = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect()

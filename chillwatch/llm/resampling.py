@@ -47,10 +47,11 @@ def _features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 def _count_buckets(batches):
     raw, target = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        good = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
-        for bucket, text in _features(batch.column(0)):
-            raw += np.bincount(bucket, minlength=BUCKETS)
-            target += np.bincount(bucket[good[text]], minlength=BUCKETS)
+        marks = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(bool)
+        for a, b in words.slices(batch.column(0)):
+            for bucket, text in _features(batch.column(0).slice(a, b - a)):
+                raw += np.bincount(bucket, minlength=BUCKETS)
+                target += np.bincount(bucket[marks[a:b][text]], minlength=BUCKETS)
     used = np.flatnonzero(raw)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(raw[used]), pa.array(target[used])],
                                      ["bucket", "raw", "target"])

@@ -173,7 +173,7 @@ def word_hash(word: str, letters: Alphabet) -> int:
     return int(span_hashes(data, np.array([0]), np.array([len(data)]), letters.code)[0])
 
 
-def slices(column: pa.Array, size: int = 1 << 23, rows: int = 1 << 15) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, size: int = 1 << 22, rows: int = 1 << 15) -> Iterator[tuple[int, int]]:
     """Cut a string column into stretches of at most ``size`` bytes (or one text) and ``rows`` rows."""
     _, offsets = text_bytes(column)
     at = 0
@@ -184,7 +184,7 @@ def slices(column: pa.Array, size: int = 1 << 23, rows: int = 1 << 15) -> Iterat
         at = to
 
 
-def in_slices(work: Callable[[pa.Array], pa.Array], size: int = 1 << 23) -> Callable[[pa.Array], pa.Array]:
+def in_slices(work: Callable[[pa.Array], pa.Array], size: int = 1 << 22) -> Callable[[pa.Array], pa.Array]:
     """Run ``work`` on one slice of a column after the other, so that its memory doesn't grow with the batch."""
 
     @wraps(work)
