@@ -33,7 +33,7 @@ CONTEXTS = 1 << 14
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 # Characters of text whose n-grams go to one part of the table.
-PART_CHARS = 1 << 24
+PART_CHARS = 1 << 23
 _LETTERS = words.alphabet(any_but_space=True)
 _END = np.uint64(0x5851F42D4C957F2D)  # the token behind the last word
 _START, _OTHER = 0, 1  # contexts: before the first word, and all words without their own
