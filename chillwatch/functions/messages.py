@@ -1,10 +1,7 @@
 """Column expressions over telemetry messages (UTF-8 JSON text).
 
-A message is parsed once into a VARIANT. Strict JSON has no NaN or Infinity,
-but producers may write them as bare tokens and they must count as numbers;
-when the strict parse fails, bare non-finite tokens in value position are
-rewritten to marker strings and the text is parsed again. The markers are
-read back as the matching double.
+A message is parsed once into a VARIANT. Producers may write NaN and Infinity
+as bare tokens; the JSON reader takes them as numbers.
 """
 
 from __future__ import annotations
@@ -21,8 +18,6 @@ NUMBER_KEYS = ("temperature_c", "humidity_pct", "vibration_g")
 TEMPERATURE_MIN_C, TEMPERATURE_MAX_C = -20.0, 50.0
 MAX_ID_CHARS, MAX_PLACE_CHARS = 50, 100
 
-_MARK = "~nonfinite~"
-_BARE_TOKEN = r"([:\[,]\s*)(NaN|-?Infinity)(\s*[,}\]])"
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 # ISO-8601 date and time, optional seconds, fraction and zone; checked before the cast so
 # that words the timestamp cast would accept (today, yesterday) are rejected.
@@ -32,8 +27,9 @@ ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d
 def parse(value: str | Column = "value") -> Column:
     """The message as a VARIANT, or null when it is not JSON."""
     v = F.col(value) if isinstance(value, str) else value
-    relaxed = F.regexp_replace(v, _BARE_TOKEN, f'$1"{_MARK}$2"$3')
-    return F.coalesce(F.try_parse_json(v), F.try_parse_json(relaxed))
+    # The reader stops behind the first value; as the only element of an array nothing may follow it.
+    alone = F.from_json(F.concat(F.lit("["), v, F.lit("]")), "variant")
+    return F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
 
 
 def object_keys(parsed: Column) -> Column:
@@ -46,38 +42,26 @@ def field(parsed: Column, key: str) -> Column:
     return F.variant_get(parsed, f"$.{key}", "variant")
 
 
-def _marker(f: Column) -> Column:
-    s = F.try_variant_get(f, "$", "string")
-    return F.when(F.schema_of_variant(f) == "STRING", s)
-
-
 def is_number(f: Column) -> Column:
     """True when a field holds a JSON number (non-finite tokens included)."""
     t = F.schema_of_variant(f)
-    mark = _marker(f)
-    return (t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
-            | F.coalesce(mark.startswith(_MARK), F.lit(False)))
+    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
 def as_double(f: Column) -> Column:
     """The field as a double when it is a JSON number, else null."""
-    mark = _marker(f)
-    nonfinite = (F.when(mark == f"{_MARK}NaN", F.lit(float("nan")))
-                 .when(mark == f"{_MARK}Infinity", F.lit(float("inf")))
-                 .when(mark == f"{_MARK}-Infinity", F.lit(float("-inf"))))
-    return F.when(is_number(f), F.coalesce(F.try_variant_get(f, "$", "double"), nonfinite))
+    return F.when(is_number(f), F.try_variant_get(f, "$", "double"))
 
 
 def as_text(f: Column) -> Column:
     """The field as text: a JSON string unchanged, another scalar as its JSON text, null as null."""
-    return F.regexp_replace(F.try_variant_get(f, "$", "string"), f"^{_MARK}", "")
+    return F.try_variant_get(f, "$", "string")
 
 
 def json_text(f: Column) -> Column:
     """The field as it would print in an error message."""
-    mark = _marker(f)
     return (F.when(f.isNull(), F.lit("None"))
-            .when(F.coalesce(mark.startswith(_MARK), F.lit(False)), F.regexp_replace(mark, _MARK, ""))
+            .when(is_number(f), F.regexp_replace(F.to_json(f), '"', ""))
             .otherwise(F.to_json(f)))
 
 

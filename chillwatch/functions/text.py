@@ -14,9 +14,15 @@ def plain_double(c: Column) -> Column:
     infinities print as ``nan``, ``inf`` and ``-inf``.
     """
     shortest = c.cast("string")
-    via_decimal = c.try_cast(DecimalType(38, 18)).cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(via_decimal, "0+$", ""), r"\.$", ".0")
-    plain = F.when(shortest.contains("E") & via_decimal.isNotNull(), trimmed).otherwise(shortest)
+    # An exponent form such as -1.25E-7: move the point through the digits.
+    part = lambda k: F.regexp_extract(shortest, r"^(-?)(\d)\.(\d+)E(-?\d+)$", k)
+    sign, digits, power = part(1), F.concat(part(2), F.regexp_replace(part(3), "^0$", "")), part(4).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), power + 1), F.lit("0"))
+    after = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(after == "", F.lit("0")).otherwise(after))
+    moved = F.concat(sign, F.when(power < 0, small).otherwise(large))
+    plain = F.when(shortest.contains("E"), moved).otherwise(shortest)
     return (F.when(F.isnan(c), F.lit("nan"))
             .when(c == float("inf"), F.lit("inf"))
             .when(c == float("-inf"), F.lit("-inf"))
@@ -34,6 +40,6 @@ def display(c: Column, data_type: DataType) -> Column:
 
 def canonical(c: Column, data_type: DataType) -> Column:
     """A value in a form where numbers equal as numbers print the same (1.1 and 1.10)."""
-    if isinstance(data_type, DecimalType):
-        return c.cast("double")
+    if isinstance(data_type, (DecimalType, DoubleType, FloatType)):
+        return c.cast("double") + F.lit(0.0)  # -0.0 becomes 0.0
     return c

@@ -33,6 +33,8 @@ DECODED_COLUMNS = ["partition", "offset", "container_id", "commodity", "origin",
 
 def with_parsed(messages: DataFrame) -> DataFrame:
     """Attach the parsed message (``_v``) and its key list (``_keys``)."""
+    # A repeated key is legal JSON; its last value counts.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = messages.withColumn("_v", M.parse("value"))
     return parsed.withColumn("_keys", M.object_keys(F.col("_v")))
 
@@ -120,9 +122,10 @@ def load_rejects(classified: DataFrame) -> DataFrame:
 
 
 def loadable_readings(classified: DataFrame, load_time: Column | None = None) -> DataFrame:
-    """Raw-table rows of valid, loadable messages, stamped with the load time."""
+    """Raw-table rows of valid, loadable messages, stamped with the load time and their place in the topic."""
     stamp = load_time if load_time is not None else F.localtimestamp()
-    return classified.where(F.col("outcome") == LOADED).select(*READING_COLUMNS, stamp.alias("ingested_at"))
+    return classified.where(F.col("outcome") == LOADED).select(*READING_COLUMNS, stamp.alias("ingested_at"),
+                                                            "partition", "offset")
 
 
 def route(classified: DataFrame) -> DataFrame:
@@ -130,7 +133,8 @@ def route(classified: DataFrame) -> DataFrame:
 
     A dead letter's payload is a JSON object ``{corrupted_event, error}``.
     """
-    wrapped = F.to_json(F.struct(F.col("value").alias("corrupted_event"), F.col("error").alias("error")))
+    wrapped = F.to_json(F.struct(F.col("value").alias("corrupted_event"), F.col("error").alias("error")),
+                        {"ignoreNullFields": "false"})
     return classified.select(
         "partition", "offset",
         F.when(F.col("is_valid"), F.lit("telemetry")).otherwise(F.lit("dead_letter")).alias("sink"),

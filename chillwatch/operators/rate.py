@@ -105,12 +105,11 @@ def rate_arbitrage(risk: DataFrame, prices: DataFrame) -> DataFrame:
         .alias("decision_action"))
 
 
-def alert_message(container: Column, commodity: Column, margin: Column) -> Column:
+def alert_message(container: Column, margin: Column) -> Column:
     """Alert text naming the container and the gain per kg, to two places."""
-    return F.concat(F.lit("Container "), F.coalesce(container, F.lit("None")),
-                    F.lit(" ("), F.coalesce(commodity, F.lit("None")),
-                    F.lit(") is at high spoilage risk: rerouting to the secondary market gains $"),
-                    margin.cast(MONEY).cast("string"), F.lit(" per kg"))
+    return F.concat(F.lit("[ARBITRAGE ALERT] Container "), F.coalesce(container, F.lit("None")),
+                    F.lit(" is degrading! Rerouting to secondary market secures financial gain of $"),
+                    margin.cast(MONEY).cast("string"), F.lit("/kg."))
 
 
 def arbitrage_alerts(arbitrage: DataFrame) -> DataFrame:
@@ -118,5 +117,4 @@ def arbitrage_alerts(arbitrage: DataFrame) -> DataFrame:
     margin = F.coalesce(F.col("arbitrage_margin_usd"), F.lit(Decimal(0)).cast(MONEY))
     hits = arbitrage.where((F.col("container_health_status") == rules.HEALTH_LABELS[0]) & (margin > 0))
     return hits.select("container_id", "commodity", "telemetry_at", "arbitrage_margin_usd",
-                       alert_message(F.col("container_id"), F.col("commodity"),
-                                     F.col("arbitrage_margin_usd")).alias("message"))
+                       alert_message(F.col("container_id"), F.col("arbitrage_margin_usd")).alias("message"))

@@ -30,7 +30,7 @@ SELECT r.container_id, r.commodity, r.origin, r.destination, r.telemetry_at, r.c
 FROM risk r JOIN prices p ON r.commodity = p.commodity
 )
 SELECT container_id, commodity, telemetry_at, arbitrage_margin_usd,
-       'Container ' || coalesce(container_id, 'None') || ' (' || coalesce(commodity, 'None')
-       || ') is at high spoilage risk: rerouting to the secondary market gains $'
-       || CAST(arbitrage_margin_usd AS VARCHAR) || ' per kg' AS message
+       '[ARBITRAGE ALERT] Container ' || coalesce(container_id, 'None')
+       || ' is degrading! Rerouting to secondary market secures financial gain of $'
+       || CAST(arbitrage_margin_usd AS VARCHAR) || '/kg.' AS message
 FROM arb WHERE container_health_status = 'HIGH_RISK' AND coalesce(arbitrage_margin_usd, 0) > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,13 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.load_rejects(I.classify(_messages(spark, data_dir)))
+    """Write the rejects to a reject table of their own and return what it holds."""
+    return sinks.materialize(I.load_rejects(I.classify(_messages(spark, data_dir))), new_work_dir(spark, "load-rejects"))
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.encode(read_table(spark, data_dir, "raw_readings"))
+    """Write the readings as messages to a telemetry sink and return what it holds."""
+    return sinks.materialize(I.encode(read_table(spark, data_dir, "raw_readings")), new_work_dir(spark, "telemetry"))
 
 
 def message_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,18 @@ def batch_identity(messages: DataFrame) -> str:
     return "batch-" + hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
+def not_yet_loaded(messages: DataFrame, *tables: str) -> DataFrame:
+    """The messages whose place in the topic is in none of the committed loads of ``tables`` (the raw table first)."""
+    spark = messages.sparkSession
+    loads = sinks.committed_values(spark, tables[0], "load_id")
+    if not loads:
+        return messages
+    low, high = messages.agg(F.min("offset"), F.max("offset")).first()
+    known = [sinks.read_loads(spark, t).where(F.col("load_id").isin(loads) & F.col("offset").between(low, high))
+             .select("partition", "offset") for t in tables if sinks.committed_values(spark, t, "load_id")]
+    return messages.join(reduce(DataFrame.union, known).distinct(), ["partition", "offset"], "left_anti").select(messages.columns)
+
+
 def load_messages(messages: DataFrame, raw_table: str, dead_letter_table: str, reject_table: str,
                   load_id: str | None = None, raw_table_name: str | None = None) -> bool:
     """Load a stored batch of messages: dead letters, load rejects and raw rows, idempotently.
@@ -66,15 +81,23 @@ def load_messages(messages: DataFrame, raw_table: str, dead_letter_table: str, r
     writes the (few) messages that will not be loaded to a staging table,
     which is split into dead letters and rejects; the second writes the
     loaded rows. The raw partition is written last and marks the load as
-    done. Returns False (and writes nothing) when this batch was already loaded.
+    done. Returns False (and writes nothing) when this batch was already loaded;
+    of a batch that overlaps earlier loads only the new messages are loaded.
     With ``raw_table_name`` the raw table is also created in the catalog if
     absent and the new load is registered there.
     """
     spark = messages.sparkSession
     load_id = load_id or batch_identity(messages)
+
+    def register() -> None:
+        if raw_table_name:
+            sinks.register_table(spark, raw_table_name, raw_table, RAW_READINGS)
+            sinks.add_load(spark, raw_table_name, load_id)
+
     if sinks.is_committed(spark, raw_table, load_id):
+        register()
         return False
-    classified = I.classify(messages)
+    classified = I.classify(not_yet_loaded(messages, raw_table, dead_letter_table, reject_table))
     staging = new_work_dir(spark, f"unloaded-{load_id}")
     (classified.where(F.col("outcome") != I.LOADED)
      .select("partition", "offset", "value", "is_valid", "error_kind", "error", "load_reason")
@@ -83,9 +106,7 @@ def load_messages(messages: DataFrame, raw_table: str, dead_letter_table: str, r
     sinks.write_load(I.dead_letters(unloaded), dead_letter_table, load_id)
     sinks.write_load(I.load_rejects(unloaded), reject_table, load_id)
     sinks.write_load(I.loadable_readings(classified), raw_table, load_id)
-    if raw_table_name:
-        sinks.register_table(spark, raw_table_name, raw_table, RAW_READINGS)
-        sinks.add_load(spark, raw_table_name, load_id)
+    register()
     return True
 
 

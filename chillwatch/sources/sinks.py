@@ -8,6 +8,9 @@ counts as committed once its partition holds the ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,7 +43,31 @@ def read_loads(spark: SparkSession, table: str, schema=None) -> DataFrame:
     reader = spark.read.option("basePath", table)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{table.rstrip('/')}/load_id=*")
+    loads = [load_partition(table, load_id) for load_id in committed_values(spark, table, "load_id")]
+    return reader.parquet(*(loads or [f"{table.rstrip('/')}/load_id=*"]))
+
+
+def committed_values(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Partition values ``<prefix>=<value>`` under ``root`` whose folder holds ``_SUCCESS``, in order."""
+    if not exists(spark, root):
+        return []
+    fs, path = _fs_path(spark, root)
+    below = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = [st.getPath().getName() for st in fs.listStatus(path)
+             if st.isDirectory() and fs.exists(below(st.getPath(), "_SUCCESS"))]
+    return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{prefix}="))
+
+
+def feed_id(spark: SparkSession, checkpoint: str) -> str:
+    """The name that belongs to a stream checkpoint: made with it, kept beside it, and later than all earlier ones.
+
+    Load ids carry it, so that a second feed into a table, or one that starts
+    over with a new checkpoint, never replaces what another has loaded.
+    """
+    fs, folder = _fs_path(spark, f"{checkpoint.rstrip('/')}.feed")
+    if not fs.exists(folder):
+        fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"))
+    return fs.listStatus(folder)[0].getPath().getName()
 
 
 def materialize(df: DataFrame, folder: str) -> DataFrame:

@@ -24,8 +24,8 @@ SUMMARY_KEYS = ("container_id", "commodity")
 SUMMARY_VALUES = ("last_telemetry_at", "avg_temp_c", "avg_humidity_pct")
 
 
-def _batch_id(name: str, batch_id: int) -> str:
-    return f"{name}-{batch_id:012d}"
+def _batch_id(name: str, feed: str, batch_id: int) -> str:
+    return f"{name}-{feed}-{batch_id:012d}"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None, name: str) -> StreamingQuery:
@@ -40,14 +40,16 @@ def start_ingest(messages: DataFrame, raw_table: str, dead_letter_table: str, re
     """Validate, decode and load messages continuously.
 
     Per micro-batch: dead letters, load rejects and loaded raw rows (stamped
-    with the batch's load time) are written to partition ``<name>-<batch>``
+    with the batch's load time) are written to partition ``<name>-<feed>-<batch>``
     of their tables. The raw partition goes last; a replayed batch rewrites
     the same partitions, so each message is loaded at most once. With
     ``raw_table_name`` the raw table is created in the catalog if absent and
     every batch's partition is registered there.
     """
+    feed = sinks.feed_id(messages.sparkSession, checkpoint)
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_id = _batch_id(name, batch_id)
+        load_id = _batch_id(name, feed, batch_id)
         classified = I.classify(spread(batch)).persist()
         try:
             sinks.write_load(I.dead_letters(classified), dead_letter_table, load_id)
@@ -66,8 +68,10 @@ def start_ingest(messages: DataFrame, raw_table: str, dead_letter_table: str, re
 def start_router(messages: DataFrame, telemetry_table: str, dead_letter_table: str, checkpoint: str,
                  trigger: dict | None = None, name: str = "router") -> StreamingQuery:
     """Send each message to the telemetry sink unchanged, or wrapped with its error to dead letters."""
+    feed = sinks.feed_id(messages.sparkSession, checkpoint)
+
     def route(batch: DataFrame, batch_id: int) -> None:
-        load_id = _batch_id(name, batch_id)
+        load_id = _batch_id(name, feed, batch_id)
         routed = I.route(I.classify(spread(batch))).persist()
         try:
             for sink, table in (("telemetry", telemetry_table), ("dead_letter", dead_letter_table)):
@@ -86,7 +90,7 @@ def start_container_summary(raw: DataFrame, summary_table: str, checkpoint: str,
 
     A streaming aggregate (running maximum, exact decimal sums and counts,
     kept in the state store) emits only the groups a batch changed; they are
-    upserted by appending them to partition ``<name>-<batch>`` of the summary
+    upserted by appending them to partition ``<name>-<feed>-<batch>`` of the summary
     table, and :func:`read_summary` resolves each group to its newest row.
     No watermark: late readings still update their group and groups never
     expire; state grows with the number of groups, not with the readings.
@@ -95,11 +99,11 @@ def start_container_summary(raw: DataFrame, summary_table: str, checkpoint: str,
     query first starts (a restart keeps the number recorded in its
     checkpoint); by default it is ``spark.sql.shuffle.partitions``.
     """
-    summary = S.container_summary(raw)
+    summary, feed = S.container_summary(raw), sinks.feed_id(raw.sparkSession, checkpoint)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sinks.write_load(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), summary_table,
-                         _batch_id(name, batch_id))
+                         _batch_id(name, feed, batch_id))
 
     writer = summary.writeStream.outputMode("update").foreachBatch(upsert)
     if state_partitions is None:
@@ -112,29 +116,17 @@ def _snapshots(summary_table: str) -> str:
     return f"{summary_table.rstrip('/')}_snapshots"
 
 
-def _committed_values(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Partition values ``<prefix>=<value>`` under ``root`` whose folder holds ``_SUCCESS``."""
-    if not sinks.exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(path)
-             if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{prefix}="))
-
-
 def _resolve(spark: SparkSession, summary_table: str, upto: str | None = None) -> DataFrame:
     """Newest row per group from the newest snapshot plus the change partitions after it (up to ``upto``)."""
-    changes = sinks.read_loads(spark, summary_table).select(*SUMMARY_KEYS, *SUMMARY_VALUES, "batch_id", "load_id")
-    snaps = [v for v in _committed_values(spark, _snapshots(summary_table), "upto") if upto is None or v <= upto]
+    changes = sinks.read_loads(spark, summary_table).select(*SUMMARY_KEYS, *SUMMARY_VALUES, "load_id")
+    snaps = [v for v in sinks.committed_values(spark, _snapshots(summary_table), "upto") if upto is None or v <= upto]
     if upto is not None:
         changes = changes.where(F.col("load_id") <= F.lit(upto))
     if snaps:
         base = (spark.read.parquet(f"{_snapshots(summary_table)}/upto={snaps[-1]}")
-                .select(*SUMMARY_KEYS, *SUMMARY_VALUES, F.lit(-1).cast("bigint").alias("batch_id")))
-        changes = changes.where(F.col("load_id") > F.lit(snaps[-1])).drop("load_id").unionByName(base)
-    latest = changes.groupBy(*SUMMARY_KEYS).agg(F.max_by(F.struct(*SUMMARY_VALUES), "batch_id").alias("_v"))
+                .select(*SUMMARY_KEYS, *SUMMARY_VALUES, F.lit("").alias("load_id")))
+        changes = changes.where(F.col("load_id") > F.lit(snaps[-1])).unionByName(base)
+    latest = changes.groupBy(*SUMMARY_KEYS).agg(F.max_by(F.struct(*SUMMARY_VALUES), "load_id").alias("_v"))
     return latest.select(*SUMMARY_KEYS, *[F.col(f"_v.{c}").alias(c) for c in SUMMARY_VALUES])
 
 
@@ -156,7 +148,7 @@ def compact_summary(spark: SparkSession, summary_table: str) -> str | None:
     the stream runs: change rows written after the snapshot's mark always win
     over snapshot rows. Returns the load id the snapshot is complete up to.
     """
-    loads = _committed_values(spark, summary_table, "load_id")
+    loads = sinks.committed_values(spark, summary_table, "load_id")
     if not loads:
         return None
     upto = loads[-1]
