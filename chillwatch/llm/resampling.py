@@ -129,13 +129,14 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
     spark = docs.sparkSession
     work_root(spark)
     sample = spark.createDataFrame(labelled_sample(labels).collect(), "doc_id long, good boolean")
-    model = fit(docs, sample)
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))  # the sample size is judged by labelled rows that the model hasn't seen
+    model = fit(docs, sample.where(half == 0))
     weight = log_weight(model, F.col("text"))
     noise = gumbel(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), seed)
     key = ((F.col("log_weight") + noise) * _SCALE).cast("long")
     keys = (docs.select("doc_id", weight.alias("log_weight")).withColumn("sampling_key", key).checkpoint())
     if k is None:
-        good = keys.join(F.broadcast(sample.where("good")), "doc_id")
+        good = keys.join(F.broadcast(sample.where(F.col("good") & (half == 1))), "doc_id")
         cut = good.agg(F.percentile_approx("sampling_key", 1 - KEEP_GOOD, 10_000)).first()[0]
         k = keys.count() if cut is None else keys.where(F.col("sampling_key") >= cut).count()
     last = kth_largest(keys, "sampling_key", k)
