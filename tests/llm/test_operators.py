@@ -127,13 +127,14 @@ def test_rows_meet_the_one_that_follows(spark):
 
 
 def test_resampling_prefers_text_like_the_good(spark):
-    good, bad = [invented(60, 100 + i) for i in range(60)], ["$$ ## " + invented(5, i).upper() * 9 for i in range(20)]
+    # 75 labelled good texts set the sample size, so about one good text in 76 may weigh less than all of them.
+    good, bad = [invented(60, 100 + i) for i in range(300)], ["$$ ## " + invented(5, i).upper() * 9 for i in range(100)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(good + bad)], "doc_id long, text string, selected int")
-    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(0, 80, 2)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(0, 400, 2)], "doc_id long, quality int")
     kept = {r.doc_id for r in resampling.resample(docs, labels).where("selected").collect()}
-    assert len(kept & set(range(60))) >= 58 and len(kept - set(range(60))) <= 2
+    assert len(kept & set(range(300))) >= 290 and len(kept - set(range(300))) <= 10
     assert resampling.resample(docs, labels, k=7).where("selected").count() == 7
-    assert resampling.resample(docs, labels.limit(0)).where("selected").count() == 80
+    assert resampling.resample(docs, labels.limit(0)).where("selected").count() == 400
 
 
 def test_shards_are_even_and_few_keys_move():
