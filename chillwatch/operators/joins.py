@@ -10,37 +10,19 @@ from pyspark.sql import functions as F
 # planner (shuffle join, with adaptive skew splitting).
 DEFAULT_BROADCAST_MAX_ROWS = 200_000
 
-# Row counts already checked in this process, keyed by the canonical plan and the
-# files it reads: a dimension read by several joins or jobs is counted once.
-_checked_rows: dict[tuple, int] = {}
-
-
-def _row_count(df: DataFrame, max_rows: int) -> int:
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.semanticHash(), files, max_rows) if files else None
-    if key is not None and key in _checked_rows:
-        return _checked_rows[key]
-    n = df.limit(max_rows + 1).count()
-    if key is not None:
-        _checked_rows[key] = n
-    return n
-
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
                       source: DataFrame | None = None, known_rows: int | None = None) -> DataFrame:
     """Hint ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     ``source`` is the table ``df`` was projected or filtered from (so it has
-    at least as many rows); counting the source instead lets every projection
-    of one dimension share one check. ``known_rows`` is a bound known by
-    construction (a literal table). The count runs one small job on the
-    dimension itself, never on the fact table. Streaming inputs are returned
-    unchanged.
+    at least as many rows) and is cheaper to count. ``known_rows`` is a bound
+    known by construction (a literal table). The count runs one small job on
+    the dimension itself at each call, so a table that has grown is noticed.
+    Streaming inputs are returned unchanged.
     """
     if df.isStreaming:
         return df
-    if known_rows is not None:
-        rows = known_rows
-    else:
-        rows = _row_count(source if source is not None else df, max_rows)
-    return F.broadcast(df) if rows <= max_rows else df
+    if known_rows is None:
+        known_rows = (df if source is None else source).limit(max_rows + 1).count()
+    return F.broadcast(df) if known_rows <= max_rows else df

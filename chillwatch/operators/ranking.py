@@ -1,32 +1,50 @@
-"""Gap-free row numbers within a group, without sending a hot group to one task.
+"""Gap-free row numbers within a key, without sending a hot key to one task.
 
 ``Window.partitionBy(key).orderBy(...)`` sorts each key inside a single task,
 so a container that reports a third of all readings would make one task do a
-third of the work. Here the rows are range-partitioned on (key, order keys):
-the sampler splits a hot key over as many partitions as its size needs. Each
-partition numbers its own slice with a window on (partition id, key), which
-is clustered and balanced, and a key that spans several partitions gets the
-row counts of its earlier slices added. A key cut by a boundary appears in
-the offset table once per slice it spans, and every slice boundary cuts at
-most one key, so the table has fewer than twice as many rows as there are
-partitions: broadcasting it is bounded by the partition count, not by the data.
-
-The numbered slices are written once as a parquet table under the session's
-checkpoint folder before the counts are taken, so the numbering and the
-counts read the same partition boundaries even if a task or an executor is
-lost and recomputed, and the lineage stays short.
+third of the work. Two ways around it:
+
+* :func:`row_number_by_groups` cuts each key into groups by the first columns
+  of the order, numbers each group, and adds the sizes of the groups before it.
+  It fits orders whose first columns leave groups of moderate size.
+* :func:`distributed_row_number` takes any order. It range-partitions the rows
+  on (key, order), so a hot key takes as many partitions as its size needs, and
+  adds the row counts of a key's earlier partitions. Each partition boundary
+  cuts at most one key, so the broadcast table of those counts has fewer than
+  twice as many rows as there are partitions.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chillwatch.session import work_root
 
 
+def row_number_by_groups(df: DataFrame, key: str, groups: list[tuple[Column, bool]], order: list[Column],
+                         out_col: str) -> DataFrame:
+    """Add ``out_col`` = 1, 2, ... within each ``key`` following ``order``.
+
+    ``groups`` holds (value, descending) of what ``order`` sorts by first, or of
+    something coarser that never contradicts it; nulls come last. The rows are
+    shuffled once, for the numbering; the join to the groups' offsets uses the
+    same columns and so the same partitions.
+    """
+    values = {f"_value{i}": value for i, (value, _) in enumerate(groups)}
+    # Text that is never null: a null-safe join would shuffle the rows again.
+    as_text = lambda c: F.concat_ws("=", F.lit(""), F.col(c).cast("string"))
+    names = ["_key", *[f"_group{i}" for i in range(len(groups))]]
+    cut = df.withColumns(values).withColumns(dict(zip(names, [as_text(c) for c in (key, *values)])))
+    sizes = cut.groupBy(*names).agg(F.count("*").alias("_n"), *[F.min(v).alias(v) for v in values])
+    sorts = [F.desc_nulls_last(v) if down else F.asc_nulls_last(v) for v, (_, down) in zip(values, groups)]
+    before = Window.partitionBy("_key").orderBy(*sorts).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = cut.withColumn("_number", F.row_number().over(Window.partitionBy(*names).orderBy(*order)))
+    return (numbered.drop(*values).join(offsets, names)
+            .select(*df.columns, (F.col("_number") + F.col("_offset")).cast("int").alias(out_col)))
+
+
 def distributed_row_number(df: DataFrame, key: str, order: list[Column], out_col: str,
                            num_partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... within each ``key`` following ``order``.
@@ -41,9 +59,9 @@ def distributed_row_number(df: DataFrame, key: str, order: list[Column], out_col
     ranged = (df.repartitionByRange(n, F.col(key).asc_nulls_last(), *order)
               .withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", key).orderBy(*order)
-    slices = f"{work_root(spark).rstrip('/')}/ranked-{uuid.uuid4().hex[:12]}"
-    ranged.withColumn("_local_rank", F.row_number().over(local_w)).write.parquet(slices)
-    local = spark.read.parquet(slices)
+    # The numbering and the counts must see the same boundaries, also after a lost executor.
+    work_root(spark)
+    local = ranged.withColumn("_local_rank", F.row_number().over(local_w)).checkpoint()
 
     # Rows per (partition, key) and the running total of earlier partitions for
     # keys cut by a partition boundary. Keys wholly inside one partition need no offset.

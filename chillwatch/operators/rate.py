@@ -84,15 +84,16 @@ def _payout(primary: Column, rate: Column) -> Column:
     return primary * (F.lit(Decimal(1)).cast(DecimalType(3, 2)) - rate)
 
 
-def rate_arbitrage(risk: DataFrame, prices: DataFrame) -> DataFrame:
+def rate_arbitrage(risk: DataFrame, prices: DataFrame, price_rows: int | None = None) -> DataFrame:
     """Priced readings with payout, margin and decision.
 
     Inner join on commodity: readings of an unlisted commodity are dropped.
     ``expected_primary_payout_usd`` is ``round(primary * (1 - rate), 2)``;
     ``arbitrage_margin_usd`` is ``round(secondary - primary * (1 - rate), 2)``
     from the unrounded payout; the decision reads the unrounded margin.
+    ``price_rows`` is the length of the price list, where it is known.
     """
-    p = bounded_broadcast(prices.select("commodity", "primary_price_usd", "secondary_price_usd"), source=prices)
+    p = bounded_broadcast(prices.select("commodity", "primary_price_usd", "secondary_price_usd"), source=prices, known_rows=price_rows)
     joined = risk.join(p, "commodity", "inner")
     payout = _payout(F.col("primary_price_usd"), F.col("hourly_spoilage_rate"))
     margin = F.col("secondary_price_usd") - payout

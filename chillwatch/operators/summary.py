@@ -7,36 +7,18 @@ task before the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chillwatch.schemas import READING_COLUMNS
 
 
-def exact_mean(c: str) -> Column:
-    """Arithmetic mean of the non-null values, independent of summation order.
-
-    Values are summed as decimals (exact and associative), so the result is
-    the same for any partitioning and for a streaming running sum. NaN
-    anywhere gives NaN; values too large for the decimal sum fall back to a
-    floating-point mean.
-    """
-    x = F.col(c)
-    d = F.expr(f"try_cast(`{c}` AS DECIMAL(38, 12))")
-    has_nan = F.max(F.isnan(x))
-    too_big = F.max(x.isNotNull() & ~F.isnan(x) & d.isNull())
-    exact = F.sum(d).cast("double") / F.count(x)
-    return (F.when(has_nan, F.lit(float("nan")))
-            .when(too_big, F.avg(x))
-            .otherwise(exact))
-
-
 def container_summary(raw: DataFrame) -> DataFrame:
     """Per raw container id and commodity: last reading time, mean temperature and humidity."""
     return raw.groupBy("container_id", "commodity").agg(
         F.max("event_timestamp").alias("last_telemetry_at"),
-        exact_mean("temperature_c").alias("avg_temp_c"),
-        exact_mean("humidity_pct").alias("avg_humidity_pct"))
+        F.avg("temperature_c").alias("avg_temp_c"),
+        F.avg("humidity_pct").alias("avg_humidity_pct"))
 
 
 def container_latest_reading(raw: DataFrame) -> DataFrame:
@@ -64,9 +46,9 @@ def hourly_conditions(raw: DataFrame) -> DataFrame:
     live = raw.where(F.col("container_id").isNotNull() & F.col("event_timestamp").isNotNull())
     return live.groupBy("container_id", F.date_trunc("hour", "event_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("readings"),
-        exact_mean("temperature_c").alias("avg_temp_c"),
+        F.avg("temperature_c").alias("avg_temp_c"),
         F.max("temperature_c").alias("max_temp_c"),
-        exact_mean("humidity_pct").alias("avg_humidity_pct"),
+        F.avg("humidity_pct").alias("avg_humidity_pct"),
         F.max("vibration_g").alias("max_vibration_g"))
 
 

@@ -20,16 +20,14 @@ plain SQL join does. The dimensions are broadcast behind a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chillwatch.functions import rules
 from chillwatch.functions.ordering import asc_nulls_last, desc_nulls_last_ts
 from chillwatch.operators.joins import bounded_broadcast
-from chillwatch.operators.ranking import distributed_row_number
+from chillwatch.operators.ranking import row_number_by_groups
 from chillwatch.schemas import RAW_COLUMNS, READING_COLUMNS
-from chillwatch.session import new_work_dir
-from chillwatch.sources.sinks import materialize
 
 TRANSIT_COLUMNS = READING_COLUMNS + [
     "environmental_risk", "market", "price_per_kg", "quality_premium", "distance_km",
@@ -135,10 +133,11 @@ def ranked_alternatives(options: DataFrame) -> DataFrame:
 
     Order: travel hours if the reading is AT RISK, else kilometres (nulls
     last); then newest event first; then market name; then the remaining
-    columns. Uses a range-partitioned numbering so a hot container is spread
-    over many tasks.
+    columns. A container's options are numbered by sort value and event day, so
+    a hot container is spread over many tasks.
     """
-    return distributed_row_number(options, "container_id", _rank_order(), "route_rank")
+    groups = [(rules.route_sort_value() + F.lit(0.0), False), (F.to_date("event_timestamp"), True)]
+    return row_number_by_groups(options, "container_id", groups, _rank_order(), "route_rank")
 
 
 def rank_struct(event_first: bool = False):
@@ -148,70 +147,65 @@ def rank_struct(event_first: bool = False):
     return F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(c) for c in payload])
 
 
-# Columns of an option that come from the alternative (route and its price), not from the reading.
-_ALTERNATIVE_COLUMNS = ["alternative_market", "distance_km", "travel_time_hours", "price_per_kg", "quality_premium"]
+def two_best_markets(routes: DataFrame) -> DataFrame:
+    """Per origin its two best distinct markets: ``hours_1`` and ``hours_2`` by travel time, ``km_1`` and ``km_2`` by distance.
 
+    A trip goes to one market at most, so one of the two is an alternative to it.
+    Each is a struct that ends in market, distance_km and travel_time_hours.
+    """
+    details = ["market", "distance_km", "travel_time_hours"]
 
-def trip_best_alternatives(transit: DataFrame, prices: DataFrame, routes: DataFrame) -> DataFrame:
-    """The first alternative of every distinct trip (origin, destination, commodity, at risk or not).
+    def best(value: str) -> Column:
+        keys = [k for c in (value, *details) for k in asc_nulls_last(c)]
+        return F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], *details))
 
-    Within one reading every ranking key that comes from the reading is the
-    same for all its options, so the reading's best option is decided by the
-    alternative alone: the lowest sort value, then market name, then
-    distance, time, price and premium. That depends only on the trip, so it
-    is computed once per distinct trip instead of once per reading. The
-    result is bounded by the distinct trips, not by the readings.
-    """
-    at_risk = (F.col("container_status") == rules.STATUS_AT_RISK).alias("_at_risk")
-    trips = (transit.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
-             .select("origin", F.col("destination").alias("current_destination"), "commodity", at_risk)
-             .distinct()
-             .withColumn("container_status", F.when(F.col("_at_risk"), F.lit(rules.STATUS_AT_RISK))
-                         .otherwise(F.lit(rules.STATUS_SAFE))))
-    r = bounded_broadcast(routes.select(
-        F.col("origin").alias("_r_origin"), F.col("market").alias("alternative_market"),
-        "distance_km", "travel_time_hours"), source=routes)
-    p = bounded_broadcast(prices.select(
-        F.col("commodity").alias("_p_commodity"), F.col("market").alias("_p_market"),
-        "price_per_kg", "quality_premium"), source=prices)
-    options = trips.join(r, (trips["origin"] == r["_r_origin"])
-                         & (r["alternative_market"] != trips["current_destination"]), "inner")
-    priced = options.join(p, (options["commodity"] == p["_p_commodity"])
-                          & (options["alternative_market"] == p["_p_market"]), "left")
-    keys = asc_nulls_last(rules.route_sort_value())
-    for c in _ALTERNATIVE_COLUMNS:
-        keys += asc_nulls_last(c)
-    best = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], *[F.col(c) for c in _ALTERNATIVE_COLUMNS]))
-    return (priced.groupBy("origin", "current_destination", "commodity", "_at_risk").agg(best.alias("_alt"))
-            .select(F.col("origin").alias("_t_origin"), F.col("current_destination").alias("_t_dest"),
-                    F.col("commodity").alias("_t_commodity"), F.col("_at_risk").alias("_t_at_risk"),
-                    *[F.col(f"_alt.{c}").alias(c) for c in _ALTERNATIVE_COLUMNS]))
+    markets = (routes.where(F.col("origin").isNotNull() & F.col("market").isNotNull()).groupBy("origin", "market")
+               .agg(best("travel_time_hours").alias("hours"), best("distance_km").alias("km")))
+    for c in ("hours", "km"):
+        markets = markets.withColumn(f"{c}_no", F.row_number().over(Window.partitionBy("origin").orderBy(c)))
+    return markets.groupBy(F.col("origin").alias("_r_origin")).agg(*[
+        F.max(F.when(F.col(f"{c}_no") == n, F.col(c))).alias(f"{c}_{n}") for c in ("hours", "km") for n in (1, 2)])
+
+
+def lowest_prices(prices: DataFrame) -> DataFrame:
+    """Per commodity and market the lowest price with its lowest premium (nulls last)."""
+    keys = asc_nulls_last("price_per_kg") + asc_nulls_last("quality_premium")
+    lowest = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(keys)], "price_per_kg", "quality_premium"))
+    return (prices.groupBy(F.col("commodity").alias("_p_commodity"), F.col("market").alias("_p_market"))
+            .agg(lowest.alias("_price")))
 
 
 def reading_best_options(transit: DataFrame, prices: DataFrame, routes: DataFrame,
-                         carry: tuple[str, ...] = (), trips: DataFrame | None = None) -> DataFrame:
+                         carry: tuple[str, ...] = ()) -> DataFrame:
     """Each reading with its single best alternative (readings without one are dropped).
 
     Same columns as :func:`alternative_market_options`, one row per reading
     (or per copy of a reading multiplied by a duplicated dimension key).
-    ``trips`` may name cheaper transit rows covering at least the same trips
-    to build the per-trip lookup from (by default ``transit`` itself).
+
+    Within one reading every ranking key that comes from the reading is the
+    same for all its options, so the alternative alone decides: the lowest sort
+    value, then market name, distance, time, price and premium. Routes and
+    prices give that without a look at the readings.
     """
-    # The lookup is materialised once (a narrow pass: trip columns only), so its
-    # size check and the broadcast read the same small result.
-    spark = transit.sparkSession
-    lookup = bounded_broadcast(materialize(trip_best_alternatives(trips if trips is not None else transit,
-                                                                  prices, routes),
-                                           new_work_dir(spark, "trip-best")))
+    markets = bounded_broadcast(two_best_markets(routes), source=routes)
+    lowest = bounded_broadcast(lowest_prices(prices), source=prices)
     readings = transit.select("container_id", "commodity", "origin",
                               F.col("destination").alias("current_destination"),
-                              "temperature_c", "humidity_pct", "container_status", "event_timestamp", *carry,
-                              (F.col("container_status") == rules.STATUS_AT_RISK).alias("_at_risk"))
-    joined = readings.join(lookup, (readings["origin"] == lookup["_t_origin"])
-                           & (readings["current_destination"] == lookup["_t_dest"])
-                           & readings["commodity"].eqNullSafe(lookup["_t_commodity"])
-                           & (readings["_at_risk"] == lookup["_t_at_risk"]), "inner")
-    return joined.select(*OPTION_COLUMNS, *carry)
+                              "temperature_c", "humidity_pct", "container_status", "event_timestamp", *carry)
+
+    def other(measure: str) -> Column:
+        first = F.col(f"{measure}_1")
+        return F.when(first["market"] != F.col("current_destination"), first).otherwise(F.col(f"{measure}_2"))
+
+    best = F.when(F.col("container_status") == rules.STATUS_AT_RISK, other("hours")).otherwise(other("km"))
+    routed = (readings.where(F.col("current_destination").isNotNull())
+              .join(markets, F.col("origin") == F.col("_r_origin"))
+              .select(*readings.columns, best["market"].alias("alternative_market"), best["distance_km"].alias("distance_km"),
+                      best["travel_time_hours"].alias("travel_time_hours"))
+              .where(F.col("alternative_market").isNotNull()))
+    priced = routed.join(lowest, (F.col("commodity") == F.col("_p_commodity"))
+                         & (F.col("alternative_market") == F.col("_p_market")), "left")
+    return priced.select("*", "_price.price_per_kg", "_price.quality_premium").select(*OPTION_COLUMNS, *carry)
 
 
 def best_option(options: DataFrame, event_first: bool = False, by: tuple[str, ...] = ("container_id",)) -> DataFrame:

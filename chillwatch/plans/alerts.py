@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from chillwatch.operators import alerts as A
 from chillwatch.operators import transit as T
 from chillwatch.plans import quality as QP
-from chillwatch.session import new_work_dir
+from chillwatch.session import new_work_dir, work_root
 from chillwatch.sources import sinks
 from chillwatch.sources.tables import read_table
 
@@ -37,8 +37,8 @@ def actionable_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     # The alert set (at most one row per container) is written once, so numbering it
     # (which samples its input, then sorts it) does not run the transit models twice.
-    alerts = sinks.materialize(actionable_alerts(spark, data_dir), new_work_dir(spark, "alert-set"))
-    return A.prioritise(alerts)
+    work_root(spark)
+    return A.prioritise(actionable_alerts(spark, data_dir).checkpoint())
 
 
 def alert_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +106,8 @@ def run_alerts(raw: DataFrame, prices: DataFrame, routes: DataFrame, outbox_tabl
     build = QP.build_transit(raw, prices, routes)
     if not build.passed():
         return nothing
-    alerts = sinks.materialize(A.actionable_alerts(build.models["reroute_recommendations"]),
-                               new_work_dir(spark, "alert-set"))
+    work_root(spark)
+    alerts = A.actionable_alerts(build.models["reroute_recommendations"]).checkpoint()
     fp = A.fingerprint(alerts).first()
     previous = read_state(spark, state_table)
     decision = A.change_decision(spark.createDataFrame([(fp["alerts"], fp["signature"])],
@@ -127,10 +127,17 @@ def run_alerts(raw: DataFrame, prices: DataFrame, routes: DataFrame, outbox_tabl
     return nothing
 
 
-def alert_digest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first scheduled run against a fresh state: the outbox rows it writes."""
-    work = new_work_dir(spark, "alert-run")
-    return run_alerts(*_inputs(spark, data_dir), f"{work}/outbox", f"{work}/state")
+def alert_digest_run(spark: SparkSession, data_dir: str, outbox_table: str | None = None,
+                     state_table: str | None = None) -> DataFrame:
+    """One scheduled run: the outbox rows it writes.
+
+    Give the same two folders to every run, so that an unchanged alert set is
+    sent once; without them the run starts from a fresh state.
+    """
+    if outbox_table is None or state_table is None:
+        work = new_work_dir(spark, "alert-run")
+        outbox_table, state_table = outbox_table or f"{work}/outbox", state_table or f"{work}/state"
+    return run_alerts(*_inputs(spark, data_dir), outbox_table, state_table)
 
 
 def alert_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_readings")
     risk = R.spoilage_risk(R.clean_telemetry(raw))
     models = {"risk_telemetry": T.risk_telemetry(raw), "spoilage_risk": risk,
-              "rate_arbitrage": R.rate_arbitrage(risk, R.price_list(spark))}
+              "rate_arbitrage": R.rate_arbitrage(risk, R.price_list(spark), len(R.DEFAULT_PRICES))}
     checks = [c for c in Q.TRANSIT_CHECKS + Q.RATE_CHECKS if c.kind == "not_null"]
     return Q.run_checks(models, checks).select("model", "column_name", "failures", "passed")
 

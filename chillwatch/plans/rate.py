@@ -19,7 +19,7 @@ def spoilage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rate_arbitrage(spoilage_risk(spark, data_dir), R.price_list(spark))
+    return R.rate_arbitrage(spoilage_risk(spark, data_dir), R.price_list(spark), len(R.DEFAULT_PRICES))
 
 
 def arbitrage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

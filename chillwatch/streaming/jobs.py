@@ -88,7 +88,7 @@ def start_container_summary(raw: DataFrame, summary_table: str, checkpoint: str,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Keep the per-container summary current.
 
-    A streaming aggregate (running maximum, exact decimal sums and counts,
+    A streaming aggregate (running maximum, sums and counts,
     kept in the state store) emits only the groups a batch changed; they are
     upserted by appending them to partition ``<name>-<feed>-<batch>`` of the summary
     table, and :func:`read_summary` resolves each group to its newest row.
