@@ -39,10 +39,13 @@ _END = np.uint64(0x5851F42D4C957F2D)  # the token behind the last word
 _START, _OTHER = 0, 1  # contexts: before the first word, and all words without their own
 _HELD_OUT = 1 << 15
 
+# The texts of one stretch: ids, numbers of tokens, and what the frequent ones add to the base score.
+_TEXTS = "struct<ids:array<bigint>,n_tokens:array<bigint>,base:array<double>>"
+_TEXTS_ARROW = pa.struct([("ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("base", pa.list_(pa.float64()))])
 _TABLE = ("part int, context binary, pair binary, word binary, runs binary, chunk binary, doc binary, times binary, "
-          "chunks array<long>, ids array<long>, having array<long>")
+          f"chunks array<long>, texts {_TEXTS}, having array<long>")
 _POSTED = ("part int, n_chunk long, words binary, sizes binary, context binary, doc binary, times binary, "
-           "ids array<long>")
+           f"texts {_TEXTS}")
 
 
 def frequent_words(docs: DataFrame, n: int = CONTEXTS) -> np.ndarray:
@@ -61,9 +64,11 @@ def frequent_words(docs: DataFrame, n: int = CONTEXTS) -> np.ndarray:
     return np.sort(np.array([r[0] for r in top], np.int64).view(np.uint64))
 
 
-def _post(contexts: np.ndarray, parts: int):
+def _post(contexts: np.ndarray, counts: np.ndarray, end_count: int, parts: int):
     """For each stretch of text and part of the table: its words, and behind which context and in which text each stands."""
 
+    weight, end_weight = np.log10(counts + 0.5), np.log10(end_count + 0.5)
+
     def post(batches):
         chunk = 0
         for batch in batches:
@@ -77,6 +82,7 @@ def _post(contexts: np.ndarray, parts: int):
                 inner[ends] = False
                 word[inner], word[ends] = found.hash, _END
                 at, which = lookup(found.hash, contexts)
+                base = np.bincount(words.owners(found.bounds)[at], weight[which], n) + end_weight
                 known = np.full(len(found.hash), _OTHER, np.uint16)
                 known[at] = which + 2
                 context[np.flatnonzero(inner) + 1] = known
@@ -107,9 +113,10 @@ def _post(contexts: np.ndarray, parts: int):
                     sizes = np.diff(np.append(begins, j - i)).astype(np.uint32)
                     rows.append((int(part[i]), own, unique[number[i:j][begins]].tobytes(), sizes.tobytes(),
                                  context[i:j].tobytes(), doc[i:j].tobytes(), times[i:j].tobytes(), None))
-                rows.append((own % parts, own, b"", b"", b"", b"", b"", batch.column(0).slice(a, b - a).to_pylist()))
-                kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 5 + [pa.list_(pa.int64())]
-                names = ["part", "n_chunk", "words", "sizes", "context", "doc", "times", "ids"]
+                rows.append((own % parts, own, b"", b"", b"", b"", b"",
+                             {"ids": batch.column(0).slice(a, b - a).to_pylist(), "n_tokens": count.tolist(), "base": base.tolist()}))
+                kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 5 + [_TEXTS_ARROW]
+                names = ["part", "n_chunk", "words", "sizes", "context", "doc", "times", "texts"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                 chunk += 1
 
@@ -140,7 +147,7 @@ def _gather(word_counts: dict[int, int]):
         chunks, chunk = np.unique(np.array([r["n_chunk"] for r in held], np.int64), return_inverse=True)
         chunk = np.repeat(chunk.astype(np.uint32), [len(r["doc"]) // 2 for r in held])
         unique, number = np.unique(numbers("words", np.uint64), return_inverse=True)
-        part, ids = held[0]["part"], [(r["n_chunk"], r["ids"]) for r in held if r["ids"] is not None]
+        part, texts = held[0]["part"], [(r["n_chunk"], r["texts"]) for r in held if r["texts"] is not None]
         del held
         pair = np.repeat(number, sizes).astype(np.int64) << 16 | context
         order = np.argsort(pair, kind="stable")
@@ -152,25 +159,30 @@ def _gather(word_counts: dict[int, int]):
         at, which = lookup(unique, frequent)
         total[at] = 0
         having = _having(total)
-        total[at] = known[which]
+        total[at] = ~known[which]
         runs = np.diff(np.append(first, len(pair))).astype(np.uint32)
         row = [(pair[first] & 0xFFFF).astype(np.uint16), pair_count, total[number], runs, chunk, doc, times]
         rows = [[part, *[x.tobytes() for x in row], chunks.tolist(), None, having]]
-        rows += [[part, *[b""] * 7, [c], i, None] for c, i in ids]
-        kinds = [pa.int32()] + [pa.binary()] * 7 + [pa.list_(pa.int64())] * 3
-        names = ["part", "context", "pair", "word", "runs", "chunk", "doc", "times", "chunks", "ids", "having"]
+        rows += [[part, *[b""] * 7, [c], t, None] for c, t in texts]
+        kinds = [pa.int32()] + [pa.binary()] * 7 + [pa.list_(pa.int64()), _TEXTS_ARROW, pa.list_(pa.int64())]
+        names = ["part", "context", "pair", "word", "runs", "chunk", "doc", "times", "chunks", "texts", "having"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return gather
 
 
+def _word_counts(stored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of words, and which are frequent: theirs are stored with all bits inverted."""
+    return np.where(stored < 0, ~stored, stored), stored < 0
+
+
 def _by_count(batches):
     """Of each part and context: how many n-grams have which count (up to DISCOUNTED + 1), and sums of the larger counts."""
     top = DISCOUNTED + 1
     for batch in batches:
         for context, pair, word in zip(*[batch.column(c).to_pylist() for c in ("context", "pair", "word")]):
             context, pair, word = np.frombuffer(context, np.uint16), np.frombuffer(pair, np.int64), np.frombuffer(word, np.int64)
-            seen = pair > 0
+            word, seen = _word_counts(word)[0], pair > 0
             context, pair, word = context[seen].astype(np.int64), pair[seen], word[seen]
             used, place = np.unique(context, return_inverse=True)
             table = lambda c: np.bincount(place * (top + 1) + np.minimum(c, top), minlength=len(used) * (top + 1)).reshape(-1, top + 1)
@@ -240,50 +252,63 @@ def build_model(by_context: np.ndarray, words_having: np.ndarray, tokens: int, t
     return Model(tokens, types, pair_discount, word_discount, unseen, count, backoff)
 
 
-_PARTIAL = "chunk long, ids array<long>, doc binary, n_tokens binary, n_known binary, base_score binary, score binary"
+_PARTIAL = f"chunk long, texts {_TEXTS}, doc binary, n_unknown binary, base binary, score binary"
 
 
 def _score(model: Model):
-    """Sum the scores of each text's tokens within a part; one row for each stretch of texts."""
+    """Sum the scores of each text's tokens within a part; one row for each stretch of texts.
+
+    Nearly all of what is sent on is ``score``: texts are numbered by steps, and
+    unknown and rare words, which alone count in the other sums, are few.
+    """
 
     def score(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                if r["ids"] is not None:
+                if r["texts"] is not None:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(r["chunks"]), pa.array([r["ids"]], pa.list_(pa.int64())), *[pa.array([b""])] * 5], _NAMES)
+                        [pa.array(r["chunks"]), pa.array([r["texts"]], _TEXTS_ARROW), *[pa.array([b""])] * 4], _NAMES)
                     continue
                 get = lambda name, kind: np.frombuffer(r[name], kind)
                 pair, word, runs = get("pair", np.int64), get("word", np.int64), get("runs", np.uint32)
-                base = np.log10((word + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
+                word, frequent = _word_counts(word)
+                base = np.where(frequent, 0, np.log10(word + 0.5))
                 full = model.log_probability(get("context", np.uint16), pair, word) / np.log(10)
                 times = get("times", np.uint32).astype(np.float64)
                 place, at = np.unique(get("chunk", np.uint32).astype(np.int64) << 16 | get("doc", np.uint16), return_inverse=True)
                 total = lambda each: np.bincount(at, times * np.repeat(each, runs), len(place))
-                sums = [(place & 0xFFFF).astype(np.uint16), total(np.ones(len(word))).astype(np.uint32), total(word > 0).astype(np.uint32),
-                        total(base), total(full).astype(np.float32)]
                 cuts = np.searchsorted(place >> 16, np.arange(len(r["chunks"]) + 1))
+                doc = (place & 0xFFFF).astype(np.uint16)
+                step = np.diff(doc, prepend=np.uint16(0))
+                step[cuts[:-1]] = doc[cuts[:-1]]
+                sums = [step, total(word == 0).astype(np.uint32), total(base), total(full).astype(np.float32)]
                 split = [pa.array([c[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for c in sums]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(r["chunks"], pa.int64()), pa.nulls(len(r["chunks"]), pa.list_(pa.int64())), *split], _NAMES)
+                    [pa.array(r["chunks"], pa.int64()), pa.nulls(len(r["chunks"]), _TEXTS_ARROW), *split], _NAMES)
 
     return score
 
 
-_NAMES = ["chunk", "ids", "doc", "n_tokens", "n_known", "base_score", "score"]
+_NAMES = ["chunk", "texts", "doc", "n_unknown", "base", "score"]
 
 
-def _finish(table: pa.Table) -> pa.Table:
+def _finish(model: Model):
     """Add up what the parts found for the texts of one stretch."""
-    ids = next(r for r in table.column("ids").to_pylist() if r is not None)
-    get = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    doc = get("doc", np.uint16)
-    held, at = np.zeros(len(ids), bool), doc & (_HELD_OUT - 1)
-    held[at] = doc >= _HELD_OUT
-    total = lambda name, kind: np.bincount(at, get(name, kind), len(ids))
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "held_out": held, "n_tokens": total("n_tokens", np.uint32).astype(np.int64),
-                     "n_known": total("n_known", np.uint32).astype(np.int64), "base_score": total("base_score", np.float64),
-                     "score": total("score", np.float32)})
+    log_total = np.log10(model.tokens + 0.5 * (model.types + 1))
+
+    def finish(table: pa.Table) -> pa.Table:
+        texts = next(t for t in table.column("texts").to_pylist() if t is not None)
+        n_tokens = np.array(texts["n_tokens"], np.int64)
+        doc = np.concatenate([np.cumsum(np.frombuffer(d, np.uint16), dtype=np.uint16) for d in table.column("doc").to_pylist()])
+        held, at = np.zeros(len(n_tokens), bool), doc & (_HELD_OUT - 1)
+        held[at] = doc >= _HELD_OUT
+        total = lambda name, kind: np.bincount(at, np.frombuffer(b"".join(table.column(name).to_pylist()), kind), len(n_tokens))
+        return pa.table({"doc_id": pa.array(texts["ids"], pa.int64()), "held_out": held, "n_tokens": n_tokens,
+                         "n_known": n_tokens - total("n_unknown", np.uint32).astype(np.int64),
+                         "base_score": texts["base"] + total("base", np.float64) - n_tokens * log_total,
+                         "score": total("score", np.float32)})
+
+    return finish
 
 
 def score_texts(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS) -> DataFrame:
@@ -304,15 +329,15 @@ def score_texts(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS) ->
     own = frequent_words(trained, contexts - 2)
     known = count_tokens(trained, own.tolist(), _LETTERS) | {int(_END): texts}
 
-    posted = rows.mapInArrow(_post(own, parts), _POSTED).repartitionById(parts, F.col("part"))
+    posted = rows.mapInArrow(_post(own, np.array([known[w] for w in own.tolist()], np.int64), texts, parts), _POSTED).repartitionById(parts, F.col("part"))
     table = materialize(posted.mapInArrow(_gather(known), _TABLE), new_work_dir(spark, "ngrams"))
 
-    counts = table.where("ids is null").select("context", "pair", "word").mapInArrow(_by_count, ", ".join(f"{c} long" for c in _COUNTS))
+    counts = table.where("texts is null").select("context", "pair", "word").mapInArrow(_by_count, ", ".join(f"{c} long" for c in _COUNTS))
     found = counts.groupBy("context").agg(*[F.sum(c).alias(c) for c in _COUNTS[1:]]).collect()
-    sums = table.where("ids is null").agg(*[F.sum(F.col("having")[k]) for k in range(DISCOUNTED + 3)]).first()
+    sums = table.where("texts is null").agg(*[F.sum(F.col("having")[k]) for k in range(DISCOUNTED + 3)]).first()
     # Frequent words are spread over parts, so the parts' sums leave them out.
     tokens, types, *having = (np.array([x or 0 for x in sums]) + _having(np.array(list(known.values())))).tolist()
     model = build_model(np.array(found, np.float64).reshape(-1, len(_COUNTS)), np.array([0, *having]), tokens, types, contexts)
     scored = table.mapInArrow(_score(model), _PARTIAL).groupBy("chunk").applyInArrow(
-        _finish, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+        _finish(model), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
