@@ -51,9 +51,24 @@ def test_dimensions_are_broadcast(spark, small_dir):
     assert "BroadcastHashJoin LeftOuter" in text and "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
 
 
-def test_top1_is_an_aggregate_not_a_window(spark, small_dir):
-    text = plan(transit.reroute_recommendations(spark, small_dir))
-    assert "Window" not in text
+def inputs_of(tree: str, node: str) -> list[str]:
+    """The lines of a plan tree that stand below its nodes of one kind."""
+    lines = tree.split("\n")
+    depth = [re.search(r"\w|$", line).start() for line in lines]
+    found = []
+    for at, line in enumerate(lines):
+        if line[depth[at]:].startswith(node):
+            end = next((k for k in range(at + 1, len(lines)) if depth[k] <= depth[at]), len(lines))
+            found += lines[at + 1:end]
+    return found
+
+
+def test_top1_of_readings_is_an_aggregate_not_a_window(spark, small_dir):
+    df = transit.reroute_recommendations(spark, small_dir)
+    below = inputs_of(df._jdf.queryExecution().optimizedPlan().toString(), "Window")
+    # Only each origin's few routes are numbered.
+    assert any("distance_km" in line for line in below) and not any("temperature_c" in line for line in below)
+    text = plan(df)
     assert "SortMergeJoin" not in text
     assert re.search(r"(Sort|Hash|ObjectHash)Aggregate", text)
 
@@ -79,5 +94,5 @@ def test_outcome_filters_do_not_reparse_messages(spark, small_dir):
     df = I.loadable_readings(I.classify(read_table(spark, small_dir, "sensor_messages")))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in optimized.split("\n") if "Filter" in line]
-    assert filters and not any("parseJson" in line for line in filters)
-    assert optimized.count("parseJson") == 2  # once strictly, once after rewriting bare NaN/Infinity
+    assert filters and not any("from_json" in line for line in filters)
+    assert len([line for line in optimized.split("\n") if "from_json" in line]) == 1
