@@ -29,7 +29,8 @@ def parse(value: str | Column = "value") -> Column:
     v = F.col(value) if isinstance(value, str) else value
     # The reader stops behind the first value; as the only element of an array nothing may follow it.
     alone = F.from_json(F.concat(F.lit("["), v, F.lit("]")), "variant")
-    return F.when(F.try_variant_get(alone, "$[1]", "variant").isNull(), F.try_variant_get(alone, "$[0]", "variant"))
+    only = lambda a: F.when(F.try_variant_get(a, "$[1]", "variant").isNull(), F.try_variant_get(a, "$[0]", "variant"))
+    return F.transform(F.array(alone), only)[0]  # named once, so the text is parsed once
 
 
 def object_keys(parsed: Column) -> Column:
