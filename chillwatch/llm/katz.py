@@ -6,11 +6,13 @@ proportion to their unigram probability, itself discounted to leave room for
 one unseen word. The backoff weight makes each context's probabilities sum to
 exactly one.
 
-The most frequent words are contexts of their own, all other words share one.
-That bounds the table of backoff weights, so it fits every task; the n-gram
-counts grow with the corpus and stay in a table that is partitioned by word.
-Each of its rows holds some n-grams with their counts and the documents they
-occur in, and is scored where it lies.
+Every word is a context with counts and a backoff weight of its own. The n-gram
+counts grow with the corpus and stay in a table that is partitioned by rare
+word: a part holds all n-grams that begin with its rare words, so it finds their
+backoff weights by itself, and those that lead from a frequent word to them. Only
+counts and weights of the frequent words are sent to every task. Each row of the
+table holds some n-grams with their counts and the documents they occur in, and
+is scored where it lies.
 """
 
 from __future__ import annotations
@@ -28,27 +30,27 @@ from chillwatch.llm.license_scan import count_tokens, lookup
 from chillwatch.session import new_work_dir
 from chillwatch.sources.sinks import materialize
 
-# Words with a context of their own.
-CONTEXTS = 1 << 14
+# Words whose counts and backoff weights every task holds; this changes where others are found, but no score.
+FREQUENT = 1 << 14
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 # Characters of text whose n-grams go to one part of the table.
 PART_CHARS = 1 << 23
 _LETTERS = words.alphabet(any_but_space=True)
 _END = np.uint64(0x5851F42D4C957F2D)  # the token behind the last word
-_START, _OTHER = 0, 1  # contexts: before the first word, and all words without their own
+_BORDER, _RARE = 0, 1  # codes of tokens: a text's start or end, and words that are not frequent; those have 2, 3, ...
 _HELD_OUT = 1 << 15
 
 # The texts of one stretch: ids, numbers of tokens, and what the frequent ones add to the base score.
 _TEXTS = "struct<ids:array<bigint>,n_tokens:array<bigint>,base:array<double>>"
 _TEXTS_ARROW = pa.struct([("ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("base", pa.list_(pa.float64()))])
-_TABLE = ("part int, context binary, pair binary, word binary, runs binary, chunk binary, doc binary, times binary, "
-          f"chunks array<long>, texts {_TEXTS}, having array<long>")
-_POSTED = ("part int, n_chunk long, words binary, sizes binary, context binary, doc binary, times binary, "
-           f"texts {_TEXTS}")
+_TABLE = ("part int, context binary, word binary, pair binary, rare binary, sizes binary, runs binary, chunk binary, "
+          f"doc binary, times binary, chunks array<long>, texts {_TEXTS}, having array<long>")
+_POSTED = ("part int, n_chunk long, owners binary, sizes binary, context binary, word binary, next binary, doc binary, "
+           f"times binary, texts {_TEXTS}")
 
 
-def frequent_words(docs: DataFrame, n: int = CONTEXTS) -> np.ndarray:
+def frequent_words(docs: DataFrame, n: int = FREQUENT) -> np.ndarray:
     """Hashes (sorted) of about the ``n`` most frequent words, from the ``n`` most frequent of each stretch of text."""
 
     def count(batches):
@@ -64,60 +66,136 @@ def frequent_words(docs: DataFrame, n: int = CONTEXTS) -> np.ndarray:
     return np.sort(np.array([r[0] for r in top], np.int64).view(np.uint64))
 
 
-def _post(contexts: np.ndarray, counts: np.ndarray, end_count: int, parts: int):
-    """For each stretch of text and part of the table: its words, and behind which context and in which text each stands."""
+def _tokens(text: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many tokens each text has, and hashes and codes of all. The token before a text's first has the start's code."""
+    found = words.find_words(*words.text_bytes(text), _LETTERS)
+    count = np.diff(found.bounds) + 1
+    inner = np.ones(int(count.sum()), bool)
+    inner[np.cumsum(count) - 1] = False
+    word, code = np.full(len(inner), _END), np.full(len(inner), _BORDER, np.uint16)
+    word[inner] = found.hash
+    at, which = lookup(found.hash, frequent)
+    known = np.full(len(found.hash), _RARE, np.uint16)
+    known[at] = which + 2
+    code[inner] = known
+    return count, word, code
 
-    weight, end_weight = np.log10(counts + 0.5), np.log10(end_count + 0.5)
+
+def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (words.mix(hashes) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Where each run of equal values begins and ends."""
+    cuts = np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]]).tolist()
+    return list(zip(cuts, cuts[1:])) if len(values) else []
+
+
+_ASKED = "part int, word binary, asking binary, times binary"
+
+
+def _ask(frequent: np.ndarray, parts: int):
+    """Count the rare words of each stretch of text, and note which parts need the count: those of rare words before it."""
+
+    def ask(batches):
+        for batch in batches:
+            for a, b in words.slices(batch.column(1), 1 << 23):
+                count, word, code = _tokens(batch.column(1).slice(a, b - a), frequent)
+                trained = ~batch.column(2).slice(a, b - a).to_numpy(zero_copy_only=False).astype(bool)
+                rare = np.flatnonzero(code == _RARE)
+                asking = np.where(code[rare - 1] == _RARE, _part(word[rare - 1], parts), np.uint64(parts))
+                unique, number = np.unique(word[rare], return_inverse=True)
+                each, at = np.unique(number.astype(np.uint64) << np.uint64(32) | asking, return_inverse=True)
+                times = np.bincount(at, np.repeat(trained, count)[rare], len(each)).astype(np.uint32)
+                word, asking = unique[(each >> np.uint64(32)).astype(np.int64)], each.astype(np.uint32)
+                part = _part(word, parts)
+                order = np.argsort(part, kind="stable")
+                part, word, asking, times = part[order], word[order], asking[order], times[order]
+                cuts = _runs(part)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(part[i]) for i, _ in cuts], pa.int32()),
+                     *[pa.array([c[i:j].tobytes() for i, j in cuts], pa.binary()) for c in (word, asking, times)]],
+                    ["part", "word", "asking", "times"])
+
+    return ask
+
+
+def _answer(parts: int):
+    """Add up the counts of a part's rare words and send them to the parts that need them."""
+
+    def answer(batches):
+        held = [r for batch in batches for r in batch.to_pylist()]
+        word, asking, times = [np.frombuffer(b"".join(r[name] for r in held), kind)
+                               for name, kind in (("word", np.uint64), ("asking", np.uint32), ("times", np.uint32))]
+        del held
+        unique, number = np.unique(word, return_inverse=True)
+        total = np.bincount(number, times, len(unique)).astype(np.uint32)
+        needed = asking < parts
+        each = np.unique(asking[needed].astype(np.int64) << 32 | number[needed])
+        part, number = each >> 32, each & 0xFFFFFFFF
+        for i, j in _runs(part):
+            row = [int(part[i]), None, unique[number[i:j]].tobytes(), total[number[i:j]].tobytes(), *[b""] * 5, None]
+            yield pa.RecordBatch.from_arrays([pa.array([c], k) for c, k in zip(row, _POSTED_KINDS)], _POSTED_NAMES)
+
+    return answer
+
+
+_POSTED_KINDS = [pa.int32(), pa.int64()] + [pa.binary()] * 7 + [_TEXTS_ARROW]
+_POSTED_NAMES = ["part", "n_chunk", "owners", "sizes", "context", "word", "next", "doc", "times", "texts"]
+
+
+def _post(frequent: np.ndarray, counts: np.ndarray, end_count: int, parts: int):
+    """For each stretch of text and part of the table: its n-grams, and in which text each stands.
+
+    An n-gram's owner is its context if that is rare, else its word if that is
+    rare. Those of frequent words alone have none and are dealt one by one.
+    """
+
+    weight = np.concatenate([[np.log10(end_count + 0.5), 0], np.log10(counts + 0.5)])
 
     def post(batches):
         chunk = 0
         for batch in batches:
             for a, b in words.slices(batch.column(1), 1 << 23):
-                text = batch.column(1).slice(a, b - a)
-                found, n = words.find_words(*words.text_bytes(text), _LETTERS), b - a
-                count = np.diff(found.bounds) + 1
-                ends = np.cumsum(count) - 1
-                word, context = np.empty(int(count.sum()), np.uint64), np.full(int(count.sum()), _OTHER, np.uint16)
-                inner = np.ones(len(word), bool)
-                inner[ends] = False
-                word[inner], word[ends] = found.hash, _END
-                at, which = lookup(found.hash, contexts)
-                base = np.bincount(words.owners(found.bounds)[at], weight[which], n) + end_weight
-                known = np.full(len(found.hash), _OTHER, np.uint16)
-                known[at] = which + 2
-                context[np.flatnonzero(inner) + 1] = known
-                context[ends - count + 1] = _START
-                held = batch.column(2).slice(a, b - a).fill_null(False).to_numpy(zero_copy_only=False)
-                doc = np.repeat(np.arange(n) + _HELD_OUT * held, count).astype(np.uint64)
-                # Frequent words are dealt by word and context, others by word alone.
-                frequent = np.zeros(len(word), bool)
-                frequent[np.flatnonzero(inner)[at]] = True
-                frequent[ends] = True
-                dealt = words.mix(np.where(frequent, word + context * np.uint64(0x9E3779B97F4A7C15), word))
-                part = (dealt >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                n = b - a
+                count, word, code = _tokens(batch.column(1).slice(a, n), frequent)
+                text = np.repeat(np.arange(n), count)
+                base = np.bincount(text, weight[code], n)
+                held = batch.column(2).slice(a, n).to_numpy(zero_copy_only=False).astype(bool)
+                doc = (text + _HELD_OUT * held[text]).astype(np.uint64)
+                context = np.roll(code, 1)
                 unique, number = np.unique(word, return_inverse=True)
-                # part, word, context, document: 12 + 20 + 16 + 16 bits would not hold every case, so sort in two steps.
-                order = np.argsort((context.astype(np.uint64) << np.uint64(16)) | doc, kind="stable")
-                order = order[np.argsort(((part << np.uint64(32)) | number.astype(np.uint64))[order], kind="stable")]
-                part, number, context, doc = part[order], number[order], context[order], doc[order]
+                number = number.astype(np.uint64)
+                before, none = np.roll(number, 1), np.uint64(len(unique))
+                unique = np.append(unique, np.uint64(0))
+                leads, follows = context == _RARE, code == _RARE
+                owner = np.where(leads, before, np.where(follows, number, none))
+                codes = context.astype(np.uint64) << np.uint64(16) | code
+                part = _part(np.where(owner == none, codes * np.uint64(0x9E3779B97F4A7C15), unique[owner.astype(np.int64)]), parts)
+                # The owner and this tell n-grams apart.
+                other = np.where(leads & follows, number | np.uint64(1 << 32), codes)
+                # part, owner, other, document: 12 + 20 + 33 + 16 bits would not hold every case, so sort in two steps.
+                order = np.argsort(other << np.uint64(16) | doc, kind="stable")
+                order = order[np.argsort((part << np.uint64(32) | owner)[order], kind="stable")]
+                part, owner, other, doc = part[order], owner[order], other[order], doc[order]
                 new = np.ones(len(order), bool)
-                new[1:] = (number[1:] != number[:-1]) | (context[1:] != context[:-1]) | (doc[1:] != doc[:-1])
+                new[1:] = (owner[1:] != owner[:-1]) | (other[1:] != other[:-1]) | (doc[1:] != doc[:-1]) | (part[1:] != part[:-1])
                 first = np.flatnonzero(new)
                 times = np.diff(np.append(first, len(order))).astype(np.uint32)
-                part, number, context, doc = part[first], number[first], context[first], doc[first].astype(np.uint16)
+                part, owner, doc, order = part[first], owner[first], doc[first].astype(np.uint16), order[first]
+                context, code, word = context[order], code[order], word[order]
+                both = (context == _RARE) & (code == _RARE)
                 own = TaskContext.get().partitionId() << 12 | chunk
                 rows = []
-                cuts = np.flatnonzero(np.diff(part, prepend=parts, append=parts))
-                for i, j in zip(cuts, cuts[1:]):
-                    begins = np.flatnonzero(np.diff(number[i:j], prepend=-1))
+                for i, j in _runs(part):
+                    begins = np.array([k for k, _ in _runs(owner[i:j])])
                     sizes = np.diff(np.append(begins, j - i)).astype(np.uint32)
-                    rows.append((int(part[i]), own, unique[number[i:j][begins]].tobytes(), sizes.tobytes(),
-                                 context[i:j].tobytes(), doc[i:j].tobytes(), times[i:j].tobytes(), None))
-                rows.append((own % parts, own, b"", b"", b"", b"", b"",
-                             {"ids": batch.column(0).slice(a, b - a).to_pylist(), "n_tokens": count.tolist(), "base": base.tolist()}))
-                kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 5 + [_TEXTS_ARROW]
-                names = ["part", "n_chunk", "words", "sizes", "context", "doc", "times", "texts"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                    rows.append((int(part[i]), own, unique[owner[i:j][begins].astype(np.int64)].tobytes(), sizes.tobytes(),
+                                 context[i:j].tobytes(), code[i:j].tobytes(), word[i:j][both[i:j]].tobytes(),
+                                 doc[i:j].tobytes(), times[i:j].tobytes(), None))
+                rows.append((own % parts, own, *[b""] * 7,
+                             {"ids": batch.column(0).slice(a, n).to_pylist(), "n_tokens": count.tolist(), "base": base.tolist()}))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), _POSTED_KINDS)], _POSTED_NAMES)
                 chunk += 1
 
     return post
@@ -132,64 +210,80 @@ def _having(counts: np.ndarray) -> list[int]:
     return [int(counts.sum()), int((counts > 0).sum()), *[int((counts == r).sum()) for r in range(1, DISCOUNTED + 2)]]
 
 
-def _gather(word_counts: dict[int, int]):
-    """Merge what all stretches of text posted to a part: n-grams with their counts, then where they occur."""
-    frequent = np.sort(np.array(list(word_counts), np.uint64))
-    known = np.array([word_counts[int(w)] for w in frequent], np.int64)
-
-    def gather(batches):
-        held = [r for batch in batches for r in batch.to_pylist()]
-        if not held:
-            return
-        numbers = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in held])
-        sizes, context = numbers("sizes", np.uint32), numbers("context", np.uint16)
-        doc, times = numbers("doc", np.uint16), numbers("times", np.uint32)
-        chunks, chunk = np.unique(np.array([r["n_chunk"] for r in held], np.int64), return_inverse=True)
-        chunk = np.repeat(chunk.astype(np.uint32), [len(r["doc"]) // 2 for r in held])
-        unique, number = np.unique(numbers("words", np.uint64), return_inverse=True)
-        part, texts = held[0]["part"], [(r["n_chunk"], r["texts"]) for r in held if r["texts"] is not None]
-        del held
-        pair = np.repeat(number, sizes).astype(np.int64) << 16 | context
-        order = np.argsort(pair, kind="stable")
-        pair, doc, times, chunk = pair[order], doc[order], times[order], chunk[order]
-        first = np.flatnonzero(np.diff(pair, prepend=-1))
-        pair_count = _sums(np.where(doc < _HELD_OUT, times, 0).astype(np.int64), first)
-        number = pair[first] >> 16
-        total = np.bincount(number, pair_count, len(unique)).astype(np.int64)
-        at, which = lookup(unique, frequent)
-        total[at] = 0
-        having = _having(total)
-        total[at] = ~known[which]
-        runs = np.diff(np.append(first, len(pair))).astype(np.uint32)
-        row = [(pair[first] & 0xFFFF).astype(np.uint16), pair_count, total[number], runs, chunk, doc, times]
-        rows = [[part, *[x.tobytes() for x in row], chunks.tolist(), None, having]]
-        rows += [[part, *[b""] * 7, [c], t, None] for c, t in texts]
-        kinds = [pa.int32()] + [pa.binary()] * 7 + [pa.list_(pa.int64()), _TEXTS_ARROW, pa.list_(pa.int64())]
-        names = ["part", "context", "pair", "word", "runs", "chunk", "doc", "times", "chunks", "texts", "having"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    return gather
-
-
-def _word_counts(stored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of words, and which are frequent: theirs are stored with all bits inverted."""
-    return np.where(stored < 0, ~stored, stored), stored < 0
-
-
-def _by_count(batches):
-    """Of each part and context: how many n-grams have which count (up to DISCOUNTED + 1), and sums of the larger counts."""
+def _gather(batches):
+    """Merge what was posted to a part: n-grams with their counts, then where they occur."""
+    held = [r for batch in batches for r in batch.to_pylist()]
+    answers, held = [r for r in held if r["n_chunk"] is None], [r for r in held if r["n_chunk"] is not None]
+    if not held:
+        return
+    numbers = lambda rows, name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
+    asked, answered = numbers(answers, "owners", np.uint64), numbers(answers, "sizes", np.uint32)
+    order = np.argsort(asked)
+    asked, answered = asked[order], answered[order]
+    sizes, context, word = numbers(held, "sizes", np.uint32), numbers(held, "context", np.uint16), numbers(held, "word", np.uint16)
+    following = np.searchsorted(asked, numbers(held, "next", np.uint64))
+    doc, times = numbers(held, "doc", np.uint16), numbers(held, "times", np.uint32)
+    chunks, chunk = np.unique(np.array([r["n_chunk"] for r in held], np.int64), return_inverse=True)
+    chunk = np.repeat(chunk.astype(np.uint32), [len(r["doc"]) // 2 for r in held])
+    unique, number = np.unique(numbers(held, "owners", np.uint64), return_inverse=True)
+    part, texts = held[0]["part"], [(r["n_chunk"], r["texts"]) for r in held if r["texts"] is not None]
+    del held, answers
+    # Owner (30 bits), whether both words are rare, and the codes or the number of the second word.
+    pair = context.astype(np.int64) << 16 | word
+    pair[(context == _RARE) & (word == _RARE)] = following | 1 << 32
+    pair |= np.repeat(number, sizes).astype(np.int64) << 33
+    del following
+    order = np.argsort(pair, kind="stable")
+    pair, doc, times, chunk = pair[order], doc[order], times[order], chunk[order]
+    first = np.flatnonzero(np.diff(pair, prepend=-1))
+    context, word = context[order[first]], word[order[first]]
+    del order
+    pair_count = _sums(np.where(doc < _HELD_OUT, times, 0).astype(np.int64), first)
+    runs = np.diff(np.append(first, len(pair))).astype(np.uint32)
+    pair = pair[first]
+    number, leads, follows = pair >> 33, context == _RARE, word == _RARE
+    # Something follows each word, so its n-grams as a context add up to its count.
+    total = np.bincount(number[leads], pair_count[leads], len(unique)).astype(np.int64)
+    rare = total[number]
+    rare[leads & follows] = answered[pair[leads & follows] & 0xFFFFFFFF]
+    sizes = np.bincount(number[leads], minlength=len(unique))
+    row = [context, word, pair_count, rare[follows], sizes[sizes > 0].astype(np.uint32), runs, chunk, doc, times]
+    rows = [[part, *[x.tobytes() for x in row], chunks.tolist(), None, _having(total)]]
+    rows += [[part, *[b""] * 9, [c], t, None] for c, t in texts]
+    kinds = [pa.int32()] + [pa.binary()] * 9 + [pa.list_(pa.int64()), _TEXTS_ARROW, pa.list_(pa.int64())]
+    names = ["part", "context", "word", "pair", "rare", "sizes", "runs", "chunk", "doc", "times", "chunks", "texts", "having"]
+    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
+def _ngrams(row: dict, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of contexts and words, and the counts of n-grams and of their words; ``frequent`` has counts by code."""
+    context, word = np.frombuffer(row["context"], np.uint16), np.frombuffer(row["word"], np.uint16)
+    count = frequent[word]
+    count[word == _RARE] = np.frombuffer(row["rare"], np.int64)
+    return context, word, np.frombuffer(row["pair"], np.int64), count
+
+
+def _by_count(frequent: np.ndarray):
+    """Of each part and context: how many n-grams have which count (up to DISCOUNTED + 1), and sums of the larger counts.
+
+    Rare contexts are in one row; it only counts for the discounts, which all contexts share.
+    """
     top = DISCOUNTED + 1
-    for batch in batches:
-        for context, pair, word in zip(*[batch.column(c).to_pylist() for c in ("context", "pair", "word")]):
-            context, pair, word = np.frombuffer(context, np.uint16), np.frombuffer(pair, np.int64), np.frombuffer(word, np.int64)
-            word, seen = _word_counts(word)[0], pair > 0
-            context, pair, word = context[seen].astype(np.int64), pair[seen], word[seen]
-            used, place = np.unique(context, return_inverse=True)
-            table = lambda c: np.bincount(place * (top + 1) + np.minimum(c, top), minlength=len(used) * (top + 1)).reshape(-1, top + 1)
-            exact = np.bincount(place[pair == top], minlength=len(used))
-            large = lambda c: np.bincount(place, np.where(c > DISCOUNTED, c, 0), len(used)).astype(np.int64)
-            columns = [used, *table(pair)[:, 1:top].T, exact, large(pair), *table(word)[:, 1:top].T, large(word)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c, np.int64)) for c in columns], _COUNTS)
+
+    def by_count(batches):
+        for batch in batches:
+            for r in batch.to_pylist():
+                context, _, pair, word = _ngrams(r, frequent)
+                seen = pair > 0
+                context, pair, word = context[seen].astype(np.int64), pair[seen], word[seen]
+                used, place = np.unique(context, return_inverse=True)
+                table = lambda c: np.bincount(place * (top + 1) + np.minimum(c, top), minlength=len(used) * (top + 1)).reshape(-1, top + 1)
+                exact = np.bincount(place[pair == top], minlength=len(used))
+                large = lambda c: np.bincount(place, np.where(c > DISCOUNTED, c, 0), len(used)).astype(np.int64)
+                columns = [used, *table(pair)[:, 1:top].T, exact, large(pair), *table(word)[:, 1:top].T, large(word)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c, np.int64)) for c in columns], _COUNTS)
+
+    return by_count
 
 
 _COUNTS = ["context", *[f"p{r}" for r in range(1, DISCOUNTED + 2)], "p_large", *[f"w{r}" for r in range(1, DISCOUNTED + 1)], "w_large"]
@@ -211,7 +305,7 @@ def discounts(having: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Everything but the n-gram counts: totals, discounts, and by context its count and log backoff weight."""
+    """Everything but the n-gram counts: totals, discounts, and by frequent context its count and log backoff weight."""
 
     tokens: int
     types: int
@@ -233,6 +327,16 @@ class Model(NamedTuple):
         seen = np.log(np.maximum(kept * pair, 1e-300) / (self.count[context] + 1))
         return np.where(pair > 0, seen, self.backoff[context] + np.log(self.word(word)))
 
+    def of_contexts(self, context: np.ndarray, pair: np.ndarray, word: np.ndarray) -> Model:
+        """The model for other contexts (0, 1, ...), given all their n-grams."""
+        n = int(context.max(initial=-1)) + 1
+        total = lambda each: np.bincount(context, each, n)
+        count = total(pair)
+        lost = total(np.where(pair > DISCOUNTED, 0, 1 - self.pair_discount[np.minimum(pair, DISCOUNTED)]) * pair)
+        followers = total(np.where(pair > 0, self.word(word), 0))
+        backoff = np.log((1 + lost) / (count + 1)) - np.log(np.maximum(1 - followers, self.unseen))
+        return self._replace(count=count, backoff=backoff)
+
 
 def build_model(by_context: np.ndarray, words_having: np.ndarray, tokens: int, types: int, contexts: int) -> Model:
     """The model from the counts by context (columns as in ``_COUNTS``) and the numbers of words having each count."""
@@ -255,7 +359,7 @@ def build_model(by_context: np.ndarray, words_having: np.ndarray, tokens: int, t
 _PARTIAL = f"chunk long, texts {_TEXTS}, doc binary, n_unknown binary, base binary, score binary"
 
 
-def _score(model: Model):
+def _score(model: Model, known: np.ndarray):
     """Sum the scores of each text's tokens within a part; one row for each stretch of texts.
 
     Nearly all of what is sent on is ``score``: texts are numbered by steps, and
@@ -270,10 +374,13 @@ def _score(model: Model):
                         [pa.array(r["chunks"]), pa.array([r["texts"]], _TEXTS_ARROW), *[pa.array([b""])] * 4], _NAMES)
                     continue
                 get = lambda name, kind: np.frombuffer(r[name], kind)
-                pair, word, runs = get("pair", np.int64), get("word", np.int64), get("runs", np.uint32)
-                word, frequent = _word_counts(word)
-                base = np.where(frequent, 0, np.log10(word + 0.5))
-                full = model.log_probability(get("context", np.uint16), pair, word) / np.log(10)
+                runs, (context, code, pair, word) = get("runs", np.uint32), _ngrams(r, known)
+                base = np.where(code == _RARE, np.log10(word + 0.5), 0)
+                full, rare = model.log_probability(context, pair, word), context == _RARE
+                sizes = get("sizes", np.uint32)
+                ngrams = np.repeat(np.arange(len(sizes)), sizes), pair[rare], word[rare]
+                full[rare] = model.of_contexts(*ngrams).log_probability(*ngrams)
+                full /= np.log(10)
                 times = get("times", np.uint32).astype(np.float64)
                 place, at = np.unique(get("chunk", np.uint32).astype(np.int64) << 16 | get("doc", np.uint16), return_inverse=True)
                 total = lambda each: np.bincount(at, times * np.repeat(each, runs), len(place))
@@ -311,7 +418,7 @@ def _finish(model: Model):
     return finish
 
 
-def score_texts(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, contexts: int = FREQUENT) -> DataFrame:
     """Learn from the ``docs`` that are not ``held_out`` and score all.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
@@ -319,7 +426,8 @@ def score_texts(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS) ->
     and score (log10 probability under the model), one row for each input row.
     Tokens are the runs between white space, A-Z read as a-z, and one end. A null
     or empty text is its end alone; a null ``held_out`` counts as false. Without
-    training text every token is the one unseen word.
+    training text every token is the one unseen word. ``contexts`` bounds what
+    every task holds in memory and changes no score.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -329,15 +437,20 @@ def score_texts(docs: DataFrame, held_out: Column, contexts: int = CONTEXTS) ->
     own = frequent_words(trained, contexts - 2)
     known = count_tokens(trained, own.tolist(), _LETTERS) | {int(_END): texts}
 
-    posted = rows.mapInArrow(_post(own, np.array([known[w] for w in own.tolist()], np.int64), texts, parts), _POSTED).repartitionById(parts, F.col("part"))
-    table = materialize(posted.mapInArrow(_gather(known), _TABLE), new_work_dir(spark, "ngrams"))
+    counts = np.array([known[w] for w in own.tolist()], np.int64)
+    by_code = np.concatenate([[texts, 0], counts])
+
+    asked = rows.mapInArrow(_ask(own, parts), _ASKED).repartitionById(parts, F.col("part"))
+    posted = rows.mapInArrow(_post(own, counts, texts, parts), _POSTED).union(asked.mapInArrow(_answer(parts), _POSTED))
+    table = materialize(posted.repartitionById(parts, F.col("part")).mapInArrow(_gather, _TABLE), new_work_dir(spark, "ngrams"))
 
-    counts = table.where("texts is null").select("context", "pair", "word").mapInArrow(_by_count, ", ".join(f"{c} long" for c in _COUNTS))
+    ngrams = table.where("texts is null").select("context", "word", "pair", "rare")
+    counts = ngrams.mapInArrow(_by_count(by_code), ", ".join(f"{c} long" for c in _COUNTS))
     found = counts.groupBy("context").agg(*[F.sum(c).alias(c) for c in _COUNTS[1:]]).collect()
     sums = table.where("texts is null").agg(*[F.sum(F.col("having")[k]) for k in range(DISCOUNTED + 3)]).first()
     # Frequent words are spread over parts, so the parts' sums leave them out.
     tokens, types, *having = (np.array([x or 0 for x in sums]) + _having(np.array(list(known.values())))).tolist()
     model = build_model(np.array(found, np.float64).reshape(-1, len(_COUNTS)), np.array([0, *having]), tokens, types, contexts)
-    scored = table.mapInArrow(_score(model), _PARTIAL).groupBy("chunk").applyInArrow(
+    scored = table.mapInArrow(_score(model, by_code), _PARTIAL).groupBy("chunk").applyInArrow(
         _finish(model), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

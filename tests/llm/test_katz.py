@@ -45,6 +45,35 @@ def test_equal_texts_score_alike_and_training_text_scores_well(scored):
     assert all(-100 < r["score"] < 0 for r in scored.values())
 
 
+def katz_scores(held):
+    """Every word is a context of its own."""
+    texts = [tokens(t) for t in TEXTS]
+    pairs = Counter(p for i, t in enumerate(texts) if i not in held for p in zip(["", *t], t))
+    count = Counter(w for i, t in enumerate(texts) if i not in held for w in t)
+    having = lambda counts: np.array([0, *[sum(c == r for c in counts.values()) for r in range(1, katz.DISCOUNTED + 2)]])
+    kept = lambda counts, c: c * (katz.discounts(having(counts))[c] if c <= katz.DISCOUNTED else 1)
+    total = sum(count.values())
+    share = {w: kept(count, c) / (total + 1) for w, c in count.items()}
+    unseen = 1 - sum(share.values())
+
+    def probability(context, word):
+        after = {w: c for (v, w), c in pairs.items() if v == context}
+        room = sum(after.values()) + 1
+        if word in after:
+            return kept(pairs, after[word]) / room
+        left = 1 - sum(kept(pairs, c) for c in after.values()) / room
+        return left * share.get(word, unseen) / (1 - sum(share[w] for w in after))
+
+    return [sum(math.log10(probability(*p)) for p in zip(["", *t], t)) for t in texts]
+
+
+@pytest.mark.parametrize("contexts", [2, 3, 6, 1000])
+def test_rare_words_are_contexts_of_their_own(spark, contexts):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    scored = katz.score_texts(docs, F.col("doc_id").isin(6, 8, 9), contexts=contexts).orderBy("doc_id").collect()
+    assert [r["score"] for r in scored] == pytest.approx(katz_scores({6, 8, 9}), rel=1e-5)
+
+
 def test_probabilities_of_every_context_sum_to_one():
     rng = np.random.default_rng(3)
     types, contexts = 40, 5
