@@ -65,7 +65,8 @@ def rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
     judged = (each.join(bounded_broadcast(shares), "word").groupBy("item_id", "at", "seed")
               .agg((F.sum("log_share") + np.log(total)).alias("log_chance")))
     rarest = judged.groupBy("item_id").agg(F.min("log_chance").alias("least"))
-    rare = F.col("log_chance") <= F.greatest(F.lit(float(np.log(CHANCE))), "least")
+    limit = float(np.log(CHANCE))
+    rare = (F.col("log_chance") <= limit) | (F.col("least") > limit)
     return judged.join(rarest, "item_id").where(rare).select("seed", "item_id").distinct()
 
 

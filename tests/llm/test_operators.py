@@ -95,6 +95,13 @@ def test_leaks_verbatim_and_edited(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_items_in_everyday_words_are_found_when_their_rarest_run_is_edited(spark):
+    texts = ["day the we by are at " * 400 + "sea " * 200, "we are at the bay by day"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, "we are at the sea by day")], "item_id long, text string")
+    assert 1 in [r.doc_id for r in decontamination.find_leaks(docs, items).collect()]
+
+
 def test_token_counts_match_plain_dynamic_programming(docs):
     pieces = {p.encode(): token_counts.piece_cost(c) for p, c in [("▁", -3), ("▁ka", -2), ("lo", -2), ("mi", -2), ("ter", -2.5), ("k", -4), ("a", -4), ("kalo", -3)]}
     other = token_counts.byte_cost(pieces)
