@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chillwatch.llm import (decontamination, katz, license_scan, packing, phrases, resampling, sharding, similar_texts,
-                            token_counts, url_rules)
+                            token_counts, url_rules, whitening)
 from chillwatch.sources.tables import table_path
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -89,3 +89,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document under a model of the four fifths that are not held out, and under word frequencies."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return katz.score_texts(_table(spark, data_dir, "documents"), held_out)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of each embedding along the 16 directions of most variance, scaled to variance one."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
