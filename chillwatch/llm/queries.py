@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chillwatch.llm import (decontamination, katz, license_scan, packing, phrases, resampling, sharding, similar_texts,
-                            token_counts, url_rules, whitening)
+from chillwatch.llm import (decontamination, katz, license_scan, main_text, packing, phrases, resampling, sharding,
+                            similar_texts, token_counts, url_rules, whitening)
 from chillwatch.sources.tables import table_path
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -94,3 +94,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates of each embedding along the 16 directions of most variance, scaled to variance one."""
     return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page without markup, menus, adverts and comments."""
+    return main_text.extract(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
