@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from chillwatch.operators import forecast
 from chillwatch.operators import rate as R
 from chillwatch.operators import trips as T
+from chillwatch.operators.forecast import DEFAULT_CUTOFF
 from chillwatch.sources.tables import read_table
 
 
@@ -21,3 +25,8 @@ def container_trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_spoilage_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each trip's cargo is still worth after all its hours, and since when the secondary market pays more."""
     return T.spoilage_loss(_labelled(spark, data_dir), R.price_list(spark), len(R.DEFAULT_PRICES))
+
+
+def early_risk_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Which trips since ``cutoff`` were likely to reach high risk, judged by their first reading."""
+    return forecast.early_risk_forecast(_labelled(spark, data_dir), cutoff)
