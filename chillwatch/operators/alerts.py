@@ -51,12 +51,15 @@ def actionable_alerts(recommendations: DataFrame) -> DataFrame:
     return recommendations.where(F.col("reroute_recommendation").isin(*rules.ACTIONABLE))
 
 
-def prioritise(alerts: DataFrame) -> DataFrame:
-    """Number alerts 1..n: urgent reroutes first, then by container id (code-point order, null last)."""
+def prioritise(alerts: DataFrame, by: str | None = None) -> DataFrame:
+    """Number alerts 1..n: urgent reroutes first, then by container id (code-point order, null last).
+
+    With ``by`` there is a set of alerts for each value of that column, and each is numbered by itself.
+    """
     order = [F.when(F.col("reroute_recommendation") == rules.REROUTE_NOW, 1).otherwise(2).asc(),
              F.col("container_id").asc_nulls_last()]
-    numbered = distributed_row_number(alerts.withColumn("_all", F.lit(0)), "_all", order, "alert_no")
-    return numbered.select("alert_no", *RECOMMENDATION_COLUMNS)
+    numbered = distributed_row_number(alerts.withColumn("_all", F.lit(0)), by or "_all", order, "alert_no")
+    return numbered.select(*[by] if by else [], "alert_no", *RECOMMENDATION_COLUMNS)
 
 
 def block_text(prioritised: DataFrame) -> Column:
@@ -93,40 +96,40 @@ def row_hash(alerts: DataFrame) -> Column:
     return F.sha2(F.to_json(body, {"ignoreNullFields": "false"}), 256)
 
 
-def fingerprint(alerts: DataFrame) -> DataFrame:
-    """Exactly one row: the alert count and a signature of the set ('' when empty).
+def fingerprint(alerts: DataFrame, *by: str) -> DataFrame:
+    """Exactly one row: the alert count and a signature of the set ('' when empty); with ``by`` one for each set.
 
     Row hashes are grouped by their leading hex digits; each group's sorted
     hashes are hashed, then the sorted group hashes are hashed. The result
     depends only on the set of rows, not on order or partitioning, and no
     step holds more than one bucket of hashes.
     """
-    hashed = alerts.select(row_hash(alerts).alias("_h"))
-    buckets = (hashed.groupBy(F.substring("_h", 1, FINGERPRINT_BUCKETS_HEX).alias("_b"))
+    hashed = alerts.select(*by, row_hash(alerts).alias("_h"))
+    buckets = (hashed.groupBy(*by, F.substring("_h", 1, FINGERPRINT_BUCKETS_HEX).alias("_b"))
                .agg(F.count(F.lit(1)).alias("_n"),
                     F.sha2(F.array_join(F.array_sort(F.collect_list("_h")), ""), 256).alias("_bh")))
-    top = buckets.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("alerts"),
+    top = buckets.groupBy(*by).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("alerts"),
                       F.sha2(F.array_join(F.array_sort(F.collect_list(F.concat("_b", F.lit(":"), "_bh"))), ";"),
                              256).alias("_sig"))
-    return top.select("alerts", F.when(F.col("alerts") == 0, F.lit("")).otherwise(F.col("_sig")).alias("signature"))
+    return top.select(*by, "alerts", F.when(F.col("alerts") == 0, F.lit("")).otherwise(F.col("_sig")).alias("signature"))
 
 
-def digest(prioritised: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame:
-    """Zero rows without alerts; else one row with subject, body, alerts and urgent."""
-    blocks = prioritised.select("alert_no", block_text(prioritised).alias("block"),
+def digest(prioritised: DataFrame, title: str = DEFAULT_TITLE, by: tuple[str, ...] = ()) -> DataFrame:
+    """Zero rows without alerts; else one row with subject, body, alerts and urgent; with ``by`` one for each set."""
+    blocks = prioritised.select(*by, "alert_no", block_text(prioritised).alias("block"),
                                 (F.col("reroute_recommendation") == rules.REROUTE_NOW).alias("_urgent"))
-    ranges = (blocks.groupBy(((F.col("alert_no") - 1) / BLOCKS_PER_RANGE).cast("bigint").alias("_r"))
+    ranges = (blocks.groupBy(*by, ((F.col("alert_no") - 1) / BLOCKS_PER_RANGE).cast("bigint").alias("_r"))
               .agg(F.array_join(F.array_sort(F.collect_list(F.struct("alert_no", "block"))).getField("block"),
                                 "\n").alias("_text"),
                    F.count(F.lit(1)).alias("_n"), F.count_if("_urgent").alias("_u")))
     header = f"{title.upper()}\n{'=' * RULE_WIDTH}\n\n"
-    whole = ranges.agg(
+    whole = ranges.groupBy(*by).agg(
         F.concat(F.lit(header), F.array_join(
             F.array_sort(F.collect_list(F.struct("_r", "_text"))).getField("_text"), "\n")).alias("body"),
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("alerts"),
         F.coalesce(F.sum("_u"), F.lit(0)).cast("bigint").alias("urgent"))
     return (whole.where(F.col("alerts") > 0)
-            .select(subject(F.col("urgent"), F.col("alerts"), title).alias("subject"), "body", "alerts", "urgent"))
+            .select(*by, subject(F.col("urgent"), F.col("alerts"), title).alias("subject"), "body", "alerts", "urgent"))
 
 
 def change_decision(fp: DataFrame, previous: str | None, send_ok: bool = True) -> DataFrame:

@@ -31,6 +31,11 @@ def exact_mean(c: str) -> Column:
             .otherwise(exact))
 
 
+def fold_repeats(raw: DataFrame) -> DataFrame:
+    """One row per reading, however often it was loaded, with its first load time."""
+    return raw.groupBy(*READING_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
+
+
 def container_summary(raw: DataFrame) -> DataFrame:
     """Per raw container id and commodity: last reading time, mean temperature and humidity."""
     return raw.groupBy("container_id", "commodity").agg(

@@ -16,6 +16,7 @@ from chillwatch.sources import sinks
 from chillwatch.sources.messages import stored_messages
 from chillwatch.sources.tables import read_stream, read_table
 from chillwatch.streaming import jobs as J
+from chillwatch.streaming import outbox
 
 
 def _drain(query) -> None:
@@ -67,3 +68,21 @@ def stream_transit_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_table(spark, data_dir, "route_distances"),
                                      f"{work}/transit", f"{work}/checkpoint"))
     return spark.read.parquet(f"{work}/transit")
+
+
+def live_reroute_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From telemetry messages to each container's current reroute recommendation, in one stream."""
+    work = new_work_dir(spark, "reroute-board")
+    _drain(J.start_reroute_board(stored_messages(spark, data_dir, 1), read_table(spark, data_dir, "market_prices"),
+                                 read_table(spark, data_dir, "route_distances"), f"{work}/raw_readings", f"{work}/dead_letters",
+                                 f"{work}/load_rejects", f"{work}/board", f"{work}/checkpoint"))
+    return J.read_board(spark, f"{work}/board")
+
+
+def stream_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digests sent while readings were loaded day by day."""
+    work = new_work_dir(spark, "alert-outbox")
+    _drain(outbox.start_filing(read_stream(spark, data_dir, "raw_readings", 1), f"{work}/by_day", f"{work}/checkpoint"))
+    outbox.send_due_digests(spark, f"{work}/by_day", read_table(spark, data_dir, "market_prices"),
+                            read_table(spark, data_dir, "route_distances"), f"{work}/outbox", f"{work}/state")
+    return outbox.read_outbox(spark, f"{work}/outbox")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chillwatch.operators import summary as S
+from chillwatch.session import new_work_dir
+from chillwatch.sources import sinks
 from chillwatch.sources.tables import read_table
 
 
@@ -55,3 +57,13 @@ def daily_temperature_excursions(spark: SparkSession, data_dir: str) -> DataFram
         F.min(t).alias("min_temp_c"),
         F.max(t).alias("max_temp_c"))
     return daily.where(F.col("above_10c") > 0)
+
+
+def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each reading once, in few files, and return what the compacted table holds.
+
+    :func:`chillwatch.streaming.jobs.compact_raw` does the same for a table of many loads.
+    """
+    folder = f"{new_work_dir(spark, 'compacted')}/raw_readings"
+    sinks.write_few_files(S.fold_repeats(read_table(spark, data_dir, "raw_readings")), folder)
+    return spark.read.parquet(folder)

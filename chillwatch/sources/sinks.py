@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chillwatch.session import session_conf
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -80,6 +83,42 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def compact(spark: SparkSession, table: str, fold: Callable[[DataFrame], DataFrame]) -> int:
+    """Write all committed loads of ``table``, folded into one set of rows, as few files; returns how many loads it covers.
+
+    The loads stay, so readers that are at work go on undisturbed and loading
+    stays idempotent. :func:`read_compacted` reads the newest compacted rows
+    and only the loads since. ``fold`` has to give the same result when it
+    is applied again together with further loads.
+    """
+    loads = committed_values(spark, table, "load_id")
+    root, version = f"{table.rstrip('/')}_compacted", f"{time.time_ns():020d}"
+    rows = fold(read_compacted(spark, table))
+    covered = spark.createDataFrame([(load_id,) for load_id in loads], "load_id string")
+    covered.coalesce(1).write.parquet(f"{root}/loads/version={version}")
+    write_few_files(rows, f"{root}/rows/version={version}")  # last: only now does the version count
+    return len(loads)
+
+
+def read_compacted(spark: SparkSession, table: str) -> DataFrame:
+    """The newest compacted rows of ``table`` and the committed loads since, in the columns of the compacted rows."""
+    root = f"{table.rstrip('/')}_compacted"
+    versions = committed_values(spark, f"{root}/rows", "version")
+    if not versions:
+        return read_loads(spark, table).drop("load_id")
+    rows = spark.read.parquet(f"{root}/rows/version={versions[-1]}")
+    covered = {row["load_id"] for row in spark.read.parquet(f"{root}/loads/version={versions[-1]}").collect()}
+    since = [load_partition(table, v) for v in committed_values(spark, table, "load_id") if v not in covered]
+    return rows.unionByName(spark.read.parquet(*since).select(rows.columns)) if since else rows
+
+
+def write_few_files(df: DataFrame, path: str, file_size: str = "256m") -> None:
+    """Write ``df`` in as many files as its size needs, whatever its number of partitions."""
+    with session_conf(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+                                        "spark.sql.adaptive.advisoryPartitionSizeInBytes": file_size}):
+        df.hint("rebalance").write.parquet(path)
+
+
 def _ddl_type(data_type) -> str:
     return data_type.simpleString().upper()
 

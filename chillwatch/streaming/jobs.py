@@ -7,6 +7,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,8 @@ def _start(writer, checkpoint: str, trigger: dict | None, name: str) -> Streamin
 
 def start_ingest(messages: DataFrame, raw_table: str, dead_letter_table: str, reject_table: str,
                  checkpoint: str, trigger: dict | None = None, name: str = "ingest",
-                 raw_table_name: str | None = None) -> StreamingQuery:
+                 raw_table_name: str | None = None,
+                 then: Callable[[DataFrame, str], None] | None = None) -> StreamingQuery:
     """Validate, decode and load messages continuously.
 
     Per micro-batch: dead letters, load rejects and loaded raw rows (stamped
@@ -44,7 +47,9 @@ def start_ingest(messages: DataFrame, raw_table: str, dead_letter_table: str, re
     of their tables. The raw partition goes last; a replayed batch rewrites
     the same partitions, so each message is loaded at most once. With
     ``raw_table_name`` the raw table is created in the catalog if absent and
-    every batch's partition is registered there.
+    every batch's partition is registered there. ``then`` gets the loaded rows
+    and the load id of each batch before the batch counts as done, so a batch
+    that is replayed calls it again.
     """
     feed = sinks.feed_id(messages.sparkSession, checkpoint)
 
@@ -61,10 +66,41 @@ def start_ingest(messages: DataFrame, raw_table: str, dead_letter_table: str, re
             spark = batch.sparkSession
             sinks.register_table(spark, raw_table_name, raw_table, RAW_READINGS)
             sinks.add_load(spark, raw_table_name, load_id)
+        if then:
+            then(batch.sparkSession.read.parquet(sinks.load_partition(raw_table, load_id)), load_id)
 
     return _start(messages.writeStream.foreachBatch(load), checkpoint, trigger, name)
 
 
+def start_reroute_board(messages: DataFrame, prices: DataFrame, routes: DataFrame, raw_table: str, dead_letter_table: str,
+                        reject_table: str, board_table: str, checkpoint: str, trigger: dict | None = None,
+                        name: str = "reroute-board", compact_every: int = 50) -> StreamingQuery:
+    """Load messages as :func:`start_ingest` does, and keep each container's reroute recommendation current.
+
+    Each batch adds the best option of every container that it has readings
+    of; :func:`read_board` takes the best of all. The best of bests doesn't
+    depend on order, batches or repeats, so late messages and restarts need no
+    care. Every ``compact_every`` batches the options are folded into one row
+    per container.
+    """
+    batches = 0
+
+    def update(readings: DataFrame, load_id: str) -> None:
+        nonlocal batches
+        transit = T.transit_arbitrage(readings.select(*RAW_COLUMNS), prices, routes)
+        sinks.write_load(T.best_option(T.reading_best_options(transit, prices, routes)), board_table, load_id)
+        batches += 1
+        if batches % compact_every == 0:
+            sinks.compact(readings.sparkSession, board_table, T.best_option)
+
+    return start_ingest(messages, raw_table, dead_letter_table, reject_table, checkpoint, trigger, name, then=update)
+
+
+def read_board(spark: SparkSession, board_table: str) -> DataFrame:
+    """The current board: one recommendation per container."""
+    return T.reroute_recommendations(sinks.read_compacted(spark, board_table))
+
+
 def start_router(messages: DataFrame, telemetry_table: str, dead_letter_table: str, checkpoint: str,
                  trigger: dict | None = None, name: str = "router") -> StreamingQuery:
     """Send each message to the telemetry sink unchanged, or wrapped with its error to dead letters."""
@@ -172,5 +208,15 @@ def start_transit_arbitrage(raw: DataFrame, prices: DataFrame, routes: DataFrame
                   checkpoint, trigger, name)
 
 
+def compact_raw(spark: SparkSession, raw_table: str) -> int:
+    """Fold all loads of a raw table into few files with one row per reading (see :func:`read_readings`)."""
+    return sinks.compact(spark, raw_table, lambda rows: S.fold_repeats(rows.select(*RAW_COLUMNS)))
+
+
+def read_readings(spark: SparkSession, raw_table: str) -> DataFrame:
+    """Each reading of a raw table once, from the newest compacted files and the loads since."""
+    return S.fold_repeats(sinks.read_compacted(spark, raw_table).select(*RAW_COLUMNS))
+
+
 def read_raw(spark: SparkSession, raw_table: str) -> DataFrame:
     return sinks.read_loads(spark, raw_table).select(*RAW_COLUMNS)
