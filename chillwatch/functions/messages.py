@@ -6,7 +6,7 @@ as bare tokens; the JSON reader takes them as numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The eight keys every telemetry message must carry.
@@ -24,13 +24,14 @@ _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
-def parse(value: str | Column = "value") -> Column:
-    """The message as a VARIANT, or null when it is not JSON."""
-    v = F.col(value) if isinstance(value, str) else value
-    # The reader stops behind the first value; as the only element of an array nothing may follow it.
-    alone = F.from_json(F.concat(F.lit("["), v, F.lit("]")), "variant")
-    only = lambda a: F.when(F.try_variant_get(a, "$[1]", "variant").isNull(), F.try_variant_get(a, "$[0]", "variant"))
-    return F.transform(F.array(alone), only)[0]  # named once, so the text is parsed once
+def with_parsed(messages: DataFrame, value: str, parsed: str) -> DataFrame:
+    """``messages`` with ``parsed``: the text ``value`` as a VARIANT, or null when it is not JSON from end to end."""
+    # The reader stops behind the first value it can read. A hash behind the text shows that it got to the end: as the
+    # second of two elements of one array, which no text can bring about by closing the array itself.
+    seal, read = F.xxhash64(value), f"_{parsed}"
+    sealed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit(","), seal, F.lit("]")), "variant")
+    whole = (F.try_variant_get(read, "$[1]", "long") == seal) & F.try_variant_get(read, "$[2]", "variant").isNull()
+    return messages.withColumn(read, sealed).withColumn(parsed, F.when(whole, F.try_variant_get(read, "$[0]", "variant"))).drop(read)
 
 
 def object_keys(parsed: Column) -> Column:

@@ -35,7 +35,7 @@ def with_parsed(messages: DataFrame) -> DataFrame:
     """Attach the parsed message (``_v``) and its key list (``_keys``)."""
     # A repeated key is legal JSON; its last value counts.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = messages.withColumn("_v", M.parse("value"))
+    parsed = M.with_parsed(messages, "value", "_v")
     return parsed.withColumn("_keys", M.object_keys(F.col("_v")))
 
 

@@ -23,20 +23,23 @@ from chillwatch.session import work_root
 
 
 def row_number_by_groups(df: DataFrame, key: str, groups: list[tuple[Column, bool]], order: list[Column],
-                         out_col: str) -> DataFrame:
+                         out_col: str, counted: DataFrame | None = None) -> DataFrame:
     """Add ``out_col`` = 1, 2, ... within each ``key`` following ``order``.
 
     ``groups`` holds (value, descending) of what ``order`` sorts by first, or of
     something coarser that never contradicts it; nulls come last. The rows are
     shuffled once, for the numbering; the join to the groups' offsets uses the
-    same columns and so the same partitions.
+    same columns and so the same partitions. ``counted`` may hold fewer rows
+    that stand for those of ``df``, ``copies`` each; the sizes then come from it.
     """
     values = {f"_value{i}": value for i, (value, _) in enumerate(groups)}
     # Text that is never null: a null-safe join would shuffle the rows again.
     as_text = lambda c: F.concat_ws("=", F.lit(""), F.col(c).cast("string"))
     names = ["_key", *[f"_group{i}" for i in range(len(groups))]]
-    cut = df.withColumns(values).withColumns(dict(zip(names, [as_text(c) for c in (key, *values)])))
-    sizes = cut.groupBy(*names).agg(F.count("*").alias("_n"), *[F.min(v).alias(v) for v in values])
+    with_groups = lambda rows: rows.withColumns(values).withColumns(dict(zip(names, [as_text(c) for c in (key, *values)])))
+    cut = with_groups(df)
+    counted = with_groups(df.withColumn("copies", F.lit(1)) if counted is None else counted)
+    sizes = counted.groupBy(*names).agg(F.sum("copies").alias("_n"), *[F.min(v).alias(v) for v in values])
     sorts = [F.desc_nulls_last(v) if down else F.asc_nulls_last(v) for v, (_, down) in zip(values, groups)]
     before = Window.partitionBy("_key").orderBy(*sorts).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -14,21 +14,15 @@ from chillwatch.schemas import READING_COLUMNS
 
 
 def exact_mean(c: str) -> Column:
-    """Arithmetic mean of the non-null values, independent of summation order.
+    """Arithmetic mean of the non-null values, the same for any partitioning and for a running sum in a stream.
 
-    Values are summed as decimals (exact and associative), so the result is
-    the same for any partitioning and for a streaming running sum. NaN
-    anywhere gives NaN; values too large for the decimal sum fall back to a
-    floating-point mean.
+    Values are summed as decimals, which is exact, and what a decimal of 12
+    places leaves of a value (all of a very large one, an infinity or NaN) is
+    summed as doubles beside it. That rest is zero for values as sensors send them.
     """
     x = F.col(c)
-    d = F.expr(f"try_cast(`{c}` AS DECIMAL(38, 12))")
-    has_nan = F.max(F.isnan(x))
-    too_big = F.max(x.isNotNull() & ~F.isnan(x) & d.isNull())
-    exact = F.sum(d).cast("double") / F.count(x)
-    return (F.when(has_nan, F.lit(float("nan")))
-            .when(too_big, F.avg(x))
-            .otherwise(exact))
+    fits = F.coalesce(F.expr(f"try_cast(`{c}` AS DECIMAL(28, 12))"), F.lit(0).cast("decimal(28,12)"))
+    return (F.sum(F.when(x.isNotNull(), fits)).cast("double") + F.sum(x - fits.cast("double"))) / F.count(x)
 
 
 def fold_repeats(raw: DataFrame) -> DataFrame:

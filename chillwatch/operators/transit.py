@@ -128,16 +128,26 @@ def _rank_order() -> list:
     return order + [F.col(c).asc_nulls_last() for c in _REMAINING_RANK_COLUMNS]
 
 
-def ranked_alternatives(options: DataFrame) -> DataFrame:
+def counted_options(transit: DataFrame, prices: DataFrame, routes: DataFrame) -> DataFrame:
+    """All options by trip, status and day, with ``copies``: how many readings have each."""
+    day = F.date_trunc("day", "event_timestamp")
+    trips = transit.groupBy("container_id", "commodity", "origin", "destination", "container_status", day.alias("event_timestamp")).agg(
+        F.count("*").alias("copies"))
+    unknown = F.lit(None).cast("double")
+    return alternative_market_options(trips.withColumns({"temperature_c": unknown, "humidity_pct": unknown}), prices, routes, ("copies",))
+
+
+def ranked_alternatives(options: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Number every option of each container 1, 2, ... over its whole history.
 
     Order: travel hours if the reading is AT RISK, else kilometres (nulls
     last); then newest event first; then market name; then the remaining
     columns. A container's options are numbered by sort value and event day, so
-    a hot container is spread over many tasks.
+    a hot container is spread over many tasks. With ``counted`` (see
+    :func:`counted_options`) the readings are fanned out to their options once.
     """
     groups = [(rules.route_sort_value() + F.lit(0.0), False), (F.to_date("event_timestamp"), True)]
-    return row_number_by_groups(options, "container_id", groups, _rank_order(), "route_rank")
+    return row_number_by_groups(options, "container_id", groups, _rank_order(), "route_rank", counted)
 
 
 def rank_struct(event_first: bool = False):

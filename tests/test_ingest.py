@@ -191,3 +191,20 @@ def test_loads_are_registered_in_the_catalog(spark, small_dir, tmp_path):
     assert P.load_messages(messages, *tables, raw_table_name="loaded_readings_test") is False
     assert spark.table("loaded_readings_test").count() == by_name.count()
     spark.sql("DROP TABLE loaded_readings_test")
+
+
+def test_only_whole_json_texts_are_messages(spark):
+    """Against Python's own reader; the texts are made up, each broken in another way."""
+    good = '{"container_id": "a", "commodity": null, "temperature_c": 1}'
+    texts = [good, f" {good}\n", f"{good} x", f"{good}] x", f"{good}]", f"{good}],[1", f'{good},"end"]', f"{good},{good}", f"{good},1]", f"{good}}}",
+             f"[{good}]", good[:-1], good[1:], "", " ", "null", "1", "]", "],[", "{}", '{"a": NaN}', '{"a": "]"}', '{"a": [1, {"b": "],["}]}']
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rows = spark.createDataFrame([(0, i, None, text) for i, text in enumerate([*texts, None])], SENSOR_MESSAGES)
+    found = {r.offset: r.error_kind != "malformed" for r in I.validate(rows).collect()}
+    assert found == dict(enumerate([*map(is_object, texts), False]))

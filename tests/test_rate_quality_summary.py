@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 import pytest
@@ -132,3 +133,11 @@ def test_lag_quantiles_are_close_in_rank(spark, folder):
             lo, hi = values.index(v) + 1, len(values) - values[::-1].index(v)
             target, slack = q * len(values), 0.01 * len(values) + 1
             assert lo - slack <= target <= hi + slack
+
+
+def test_means_of_tiny_and_huge_values(spark):
+    rows = [("tiny", 1e-13), ("tiny", 3e-13), ("tiny", None), ("huge", 1e30), ("huge", 3e30), ("mixed", 0.1), ("mixed", 0.2), ("mixed", 1e16),
+            ("nan", float("nan")), ("nan", 1.0), ("inf", float("inf")), ("inf", 1.0), ("none", None)]
+    found = dict(spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(S.exact_mean("v")).collect())
+    assert found.pop("none") is None and math.isnan(found.pop("nan"))
+    assert found == {"tiny": 2e-13, "huge": 2e30, "mixed": pytest.approx((1e16 + 0.3) / 3, rel=1e-15), "inf": math.inf}
