@@ -17,8 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chillwatch.llm import text as words
-from chillwatch.llm.minhash import band_keys, minhashes
-from chillwatch.llm.similar_texts import BANDS, ROWS, SHINGLE
 
 CAPACITY = 2048
 # Documents packed together; groups are dealt by hash, so that each is a like mixture of the corpus.
@@ -28,25 +26,15 @@ _LETTERS = words.alphabet(any_but_space=True)
 PIECES = "array<struct<doc_id:bigint,start:bigint,length:bigint>>"
 
 
-def measure(text: Column) -> Column:
-    """``length`` (words between white space, and one for the end) and ``clusters`` of each text.
+def token_length(text: Column) -> Column:
+    """Words between white space, and one for the end."""
 
-    The clusters are MinHash band keys: texts whose five-word shingles have a
-    similarity of 0.8 or more share at least one, but for 3 pairs in a million.
-    """
-
-    @F.arrow_udf("struct<length:bigint,clusters:array<bigint>>")
+    @F.arrow_udf("bigint")
     @words.in_slices
-    def make(column: pa.Array) -> pa.Array:
-        found = words.find_words(*words.text_bytes(column), _LETTERS)
-        members, bounds = words.shingles(found, SHINGLE)
-        keys = band_keys(minhashes(members, bounds, BANDS * ROWS), ROWS).view(np.int64)
-        ends = np.arange(len(column) + 1, dtype=np.int32) * BANDS
-        return pa.StructArray.from_arrays(
-            [pa.array(np.diff(found.bounds) + 1), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))],
-            ["length", "clusters"])
+    def count(column: pa.Array) -> pa.Array:
+        return pa.array(np.diff(words.find_words(*words.text_bytes(column), _LETTERS).bounds) + 1)
 
-    return make(text)
+    return count(text)
 
 
 class Sequences:
@@ -89,19 +77,19 @@ class Sequences:
 
 
 def pack_group(rows: list[tuple], capacity: int) -> list[list[tuple]]:
-    """Sequences of (id, start, length) for rows (id, length, source, clusters), longest remainder first.
+    """Sequences of (id, start, length) for rows (id, length, source, cluster), longest remainder first.
 
     Full stretches of a long document are sequences of their own; its remainder is packed.
     """
     full = [[(i, a, capacity)] for i, length, _, _ in rows for a in range(0, length - capacity + 1, capacity)]
-    seen = Counter(key for _, _, _, clusters in rows for key in set(clusters))
+    seen = Counter(cluster for _, _, _, cluster in rows)
     bit, sequences = {}, Sequences(capacity)
-    order = sorted(rows, key=lambda r: (-(r[1] % capacity), r[0] is None, r[0] or 0, r[2] or "", r[3]))
-    for i, length, source, clusters in order:
+    order = sorted(rows, key=lambda r: (-(r[1] % capacity), r[0] is None, r[0] or 0, r[2] or "", r[3] or 0))
+    for i, length, source, cluster in order:
         rest = length % capacity
         if not rest:
             continue
-        keys = {("cluster", key) for key in clusters if seen[key] > 1}
+        keys = {("cluster", cluster)} if cluster is not None and seen[cluster] > 1 else set()
         if source is not None:
             keys.add(("source", source))
         bits = 0
@@ -111,7 +99,7 @@ def pack_group(rows: list[tuple], capacity: int) -> list[list[tuple]]:
     return full + sequences.pieces
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, group: int = GROUP) -> DataFrame:
+def pack(docs: DataFrame, classes: DataFrame | None = None, capacity: int = CAPACITY, group: int = GROUP) -> DataFrame:
     """One row per sequence: sequence_id, n_tokens, doc_ids and pieces (doc_id, start, length).
 
     ``docs`` has doc_id, text and source. A document takes its words plus one
@@ -119,17 +107,25 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, group: int = GROUP) -> DataF
     ``capacity`` are cut into full sequences and a remainder. Every row is packed,
     repeated ones too (they never share a sequence); a null source conflicts
     with none. Groups of about ``group`` documents are packed on their own.
+
+    ``classes`` (doc_id, class_id) says which documents are near-duplicates of
+    each other; leave it out where none are left. An id in several classes
+    counts for the least, and rows without an id for none.
     """
     measured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                           F.xxhash64("doc_id", "text").alias("key"), measure(F.col("text")).alias("m"))
+                           F.xxhash64("doc_id", "text").alias("key"), token_length(F.col("text")).alias("length"))
+    if classes is None:
+        measured = measured.withColumn("cluster", F.lit(None).cast("long"))
+    else:
+        measured = measured.join(classes.groupBy("doc_id").agg(F.min("class_id").alias("cluster")), "doc_id", "left")
     groups = max(1, -(-docs.count() // group))
-    dealt = measured.select(F.pmod("key", F.lit(groups)).alias("group"), "doc_id", "m.length", "source", "m.clusters")
+    dealt = measured.select(F.pmod("key", F.lit(groups)).alias("group"), "doc_id", "length", "source", "cluster")
 
     def fill(table: pa.Table) -> pa.Table:
         if not table.num_rows:
             return table
         number = table.column("group")[0].as_py()
-        columns = [table.column(c).to_pylist() for c in ("doc_id", "length", "source", "clusters")]
+        columns = [table.column(c).to_pylist() for c in ("doc_id", "length", "source", "cluster")]
         made = pack_group(list(zip(*columns)), capacity)
         pieces = [[dict(zip(("doc_id", "start", "length"), p)) for p in s] for s in made]
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())]))

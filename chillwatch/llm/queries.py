@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chillwatch.llm import (decontamination, katz, license_scan, main_text, packing, phrases, resampling, sharding,
+from chillwatch.llm import (decontamination, katz, license_scan, main_text, packing, resampling, sharding,
                             similar_texts, token_counts, url_rules, whitening)
 from chillwatch.sources.tables import table_path
 
@@ -48,8 +48,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding site rule and verdict of each page's URL."""
     judged = url_rules.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), url_rules.rules_table(spark))
-    site_rules = [f"{host}{path}" for _, host, path in url_rules.SITE_RULES]
-    return judged.select("page_id", "host", "path", F.when(F.col("rule").isin(site_rules), F.col("rule")).alias("rule"), "verdict")
+    return judged.select("page_id", "host", "path", F.when(~F.startswith("rule", F.lit("*")), F.col("rule")).alias("rule"), "verdict")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of up to 2,048 words, each with the documents it holds."""
-    return packing.pack(_table(spark, data_dir, "documents"))
+    docs = _table(spark, data_dir, "documents")
+    classes = similar_texts.near_duplicates(docs).where("n_links > 0").select("doc_id", "class_id")
+    return packing.pack(docs, classes)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,24 +68,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Phrase fingerprint of each document, of an edited copy of it, and how like they and the next document are.
-
-    The edited copy has its last quarter replaced by the beginning of the next document.
-    """
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = phrases.in_order(docs, "doc_id").withColumn("next_text", phrases.following("text", "doc_id"))
-    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    edited = F.expr("concat(left(text, int(n_chars - n_chars div 4)), left(coalesce(next_text, ''), int(n_chars div 4)))")
-    marked = (rows.withColumn("edited", edited).withColumn("edited_sha256", F.sha2("edited", 256))
-              .withColumn("fingerprint", phrases.fingerprint(F.col("text")))
-              .withColumn("edited_fingerprint", phrases.fingerprint(F.col("edited"))).drop("text", "next_text", "edited")
-              .withColumn("next_fingerprint", phrases.following("fingerprint", "doc_id")).where(~F.col("_guest")))
-    return marked.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                         phrases.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                         phrases.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
-
-
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of each document under a model of the four fifths that are not held out, and under word frequencies."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1

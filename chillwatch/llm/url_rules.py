@@ -3,7 +3,8 @@
 Each rule is filed under one literal token that every URL it fits must contain:
 of the rule's tokens the one that is rarest in the URLs at hand. A URL's tokens
 fetch the rules filed under them, and only those run their regular expression.
-The longest fitting rule decides. Everything is DataFrame and SQL expressions.
+A fitting site rule decides before any word rule, and of each kind the longest. Everything is
+DataFrame and SQL expressions.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ WORD_RULES = [("block", "cheap-pills"), ("block", "spam-farm"), ("block", "casin
               ("block", "xxx"), ("block", "porn"), ("block", "torrent"), ("block", "online-pharmacy")]
 
 
-def site_rule(verdict: str, host: str, path: str) -> tuple[str, str, str, str]:
-    """(name, verdict, pattern, literal text) of a rule for a site and what lies below a path."""
-    return f"{host}{path}", verdict, rf"^([^/]*\.)?{re.escape(host)}\n{re.escape(path)}", f"{host}{path}"
+def site_rule(verdict: str, host: str, path: str) -> tuple[str, str, str, str, int]:
+    """(name, verdict, pattern, literal text, turn) of a rule for a site and what lies below a path."""
+    return f"{host}{path}", verdict, rf"^([^/]*\.)?{re.escape(host)}\n{re.escape(path)}", f"{host}{path}", 1
 
 
-def word_rule(verdict: str, words: str) -> tuple[str, str, str, str]:
-    """(name, verdict, pattern, literal text) of a rule for whole words anywhere in host or path."""
-    return f"*{words}*", verdict, rf"(^|[^a-z0-9]){re.escape(words)}($|[^a-z0-9])", words
+def word_rule(verdict: str, words: str) -> tuple[str, str, str, str, int]:
+    """(name, verdict, pattern, literal text, turn) of a rule for whole words anywhere in host or path."""
+    return f"*{words}*", verdict, rf"(?i)(^|[^a-z0-9]){re.escape(words)}($|[^a-z0-9])", words, 2
 
 
 def host_of(url: Column) -> Column:
@@ -57,7 +58,7 @@ def rule_index(urls: DataFrame, rules: DataFrame) -> DataFrame:
     seen = (urls.select(F.explode("tokens").alias("token")).join(bounded_broadcast(wanted), "token")
             .groupBy("token").agg(F.count("*").alias("seen")))
     rarest = F.min_by("token", F.struct(F.coalesce("seen", F.lit(0)), -F.length("token"), "token"))
-    return (literal.join(seen, "token", "left").groupBy("name", "verdict", "pattern", "literal")
+    return (literal.join(seen, "token", "left").groupBy("name", "verdict", "pattern", "literal", "turn")
             .agg(rarest.alias("token")))
 
 
@@ -65,9 +66,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` of each URL.
 
     ``rules`` has ``name``, ``verdict``, ``pattern`` (run on host, line feed,
-    path; host and tokens in lower case) and ``literal``, text of whole tokens
-    that any fitting URL contains. The rule with the longest literal wins (ties: the name that
-    sorts first); without one the verdict is ``default`` and the rule null. A
+    path; the host in lower case), ``literal``, text of whole tokens that any
+    fitting URL contains in either case, and ``turn``. Of the rules that fit,
+    those of the least turn count, and of these the one with the longest
+    literal (ties: the name that sorts first); without one the verdict is ``default`` and the rule null. A
     null URL or one without ``://`` has an empty host and path. Rows are kept
     one for one, repeated ones too; input columns of the four names are
     replaced.
@@ -82,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     fits = (sites.select("host", "path", F.explode("tokens").alias("token")).join(bounded_broadcast(index), "token")
             .where(F.regexp(target, F.col("pattern")))
             .groupBy("host", "path")
-            .agg(F.min_by(F.struct("name", "verdict"), F.struct(-F.length("literal"), "name")).alias("best")))
+            .agg(F.min_by(F.struct("name", "verdict"), F.struct("turn", -F.length("literal"), "name")).alias("best")))
     return (parts.join(fits, ["host", "path"], "left")
             .select("page.*", "host", "path", F.col("best.name").alias("rule"),
                     F.coalesce("best.verdict", F.lit(default)).alias("verdict")))
@@ -91,4 +93,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
 def rules_table(spark, site_rules=SITE_RULES, word_rules=WORD_RULES) -> DataFrame:
     """The rules as a table for :func:`judge_urls`."""
     rows = [site_rule(*r) for r in site_rules] + [word_rule(*r) for r in word_rules]
-    return spark.createDataFrame(rows, "name string, verdict string, pattern string, literal string")
+    return spark.createDataFrame(rows, "name string, verdict string, pattern string, literal string, turn int")

@@ -74,7 +74,7 @@ def test_license_phrases_and_notices(spark):
 
 
 def test_packing_keeps_everything_and_keeps_conflicts_apart(docs):
-    made = packing.pack(docs, capacity=128).collect()
+    made = packing.pack(docs, similar_texts.near_duplicates(docs), capacity=128).collect()
     pieces = [p for s in made for p in s.pieces]
     assert sum(p.length for p in pieces) == sum(len((r.text or "").split()) + 1 for r in docs.collect())
     source = {r.doc_id: r.source for r in docs.collect()}
@@ -165,3 +165,39 @@ def test_empty_tables(docs):
     assert similar_texts.near_duplicates(none).count() == packing.pack(none).count() == 0
     assert license_scan.find_licenses(none).count() == phrases.in_order(none, "doc_id").count() == 0
     assert resampling.resample(none, none.select("doc_id", F.lit(1).alias("quality"))).count() == 0
+
+
+def test_site_rules_decide_before_word_rules(spark):
+    """Every URL against all rules, one by one; the sites are made up."""
+    hosts = ["a.net", "net", "example.net", "m.example.net", "example.com", "my.example.com", "org", "x.org", "notexample.com", "casino.org", "b.io"]
+    paths = ["", "/", "/en/", "/en/casino", "/de/", "/de/free-money/1", "/fr/", "/fr/Free-Money", "/Casino/1", "/casinos", "/free/money", "/x?casino"]
+    urls = [f"https://{host}{path}" for host in hosts for path in paths]
+    judged = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), url_rules.rules_table(spark))
+    for row in judged.collect():
+        host, path = re.match(r"https://([^/?]*)([^?]*)", urls[row.page_id]).groups()
+        sites = [(len(h + p), h + p, v) for v, h, p in url_rules.SITE_RULES if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        said = [(len(w), f"*{w}*", v) for v, w in url_rules.WORD_RULES if re.search(rf"(?<![a-z0-9]){w}(?![a-z0-9])", f"{host} {path}".lower())]
+        want = max(sites or said or [(0, None, "allow")])
+        assert (row.host, row.path, row.rule, row.verdict) == (host, path, *want[1:]), urls[row.page_id]
+
+
+def test_the_tightest_compatible_sequence_is_chosen():
+    """Against a search through all open sequences."""
+    rng = random.Random(4)
+    rows = [(i, rng.randint(1, 70), rng.choice(["a", "b", "c", None]), rng.choice([None, None, 1, 2, 3])) for i in range(300)]
+    made = packing.pack_group(rows, 64)
+    source, cluster, lengths = {r[0]: r[2] for r in rows}, {r[0]: r[3] for r in rows}, {r[0]: r[1] % 64 for r in rows}
+    kept = [[i for i, _, _ in s] for s in made if s[0][2] < 64]
+    for s in kept:
+        for kind in (source, cluster):
+            held = [kind[i] for i in s if kind[i] is not None]
+            assert len(held) == len(set(held))
+    open_, order = [], sorted((r for r in rows if r[1] % 64), key=lambda r: (-(r[1] % 64), r[0]))
+    for i, *_ in order:
+        fits = [s for s in open_ if sum(lengths[j] for j in s) + lengths[i] <= 64
+                and not any(kind[i] is not None and kind[i] == kind[j] for j in s for kind in (source, cluster))]
+        tightest = min((64 - sum(lengths[j] for j in s) for s in fits), default=None)
+        mine = next(s for s in kept if i in s)
+        before = mine[: mine.index(i)]
+        assert (64 - sum(lengths[j] for j in before) == tightest) if before else tightest is None
+        open_ = [s for s in open_ if s != before] + [[*before, i]]
