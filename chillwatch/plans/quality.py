@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from chillwatch.operators import quality as Q
 from chillwatch.operators import rate as R
 from chillwatch.operators import transit as T
+from chillwatch.operators.outage import FILLED, repair_readings
+from chillwatch.session import new_work_dir
+from chillwatch.sources import sinks
 from chillwatch.sources.tables import read_table
 
 
@@ -101,3 +104,16 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated(alerts: DataFrame, build: Build) -> DataFrame:
     """``alerts`` when every check of ``build`` passed, else no rows."""
     return alerts if build.passed() else alerts.where(F.lit(False))
+
+
+def recover_sensor_outage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the usable readings, repaired, and the others with a reason to a quarantine table; return the usable ones.
+
+    The transit checks run on what was written and have to pass.
+    """
+    work = new_work_dir(spark, "outage")
+    repaired = sinks.materialize(repair_readings(read_table(spark, data_dir, "raw_readings")), f"{work}/repaired")
+    repaired.where("reason IS NOT NULL").drop(*FILLED.values()).write.parquet(f"{work}/quarantine")
+    usable = repaired.where("reason IS NULL").drop("reason")
+    Q.require_all_passed(Q.run_checks({"risk_telemetry": T.risk_telemetry(usable)}, Q.TRANSIT_CHECKS))
+    return usable

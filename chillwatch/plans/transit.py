@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chillwatch.operators import dated as D
 from chillwatch.operators import transit as T
-from chillwatch.sources.tables import read_table
+from chillwatch.sources.tables import read_inputs, read_table
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -137,3 +138,13 @@ def commodity_market_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(at_risk).alias("at_risk_readings"),
         F.coalesce(F.sum(F.when(at_risk, F.col("spoilage_arbitrage_value"))), F.lit(0))
         .cast("decimal(22,2)").alias("at_risk_value"))
+
+
+def dated_transit_arbitrage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk and premium at stake of every reading, by the price and route in force when it was taken."""
+    return D.dated_transit_arbitrage(*read_inputs(spark, data_dir, "raw_readings", "price_changes", "route_changes"))
+
+
+def late_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days and lanes whose risk or premium was reported wrongly because a change was recorded late."""
+    return D.late_change_impact(*read_inputs(spark, data_dir, "raw_readings", "price_changes", "route_changes"))

@@ -48,10 +48,26 @@ ALERT_RUNS = StructType([
     StructField("send_ok", BooleanType()),
 ])
 
+PRICE_CHANGES = StructType([
+    StructField("change_id", LongType()),
+    *MARKET_PRICES.fields,
+    StructField("effective_from", TimestampNTZType()),
+    StructField("recorded_at", TimestampNTZType()),
+])
+
+ROUTE_CHANGES = StructType([
+    StructField("change_id", LongType()),
+    *ROUTE_DISTANCES.fields,
+    StructField("effective_from", TimestampNTZType()),
+    StructField("recorded_at", TimestampNTZType()),
+])
+
 TABLES = {
     "raw_readings": RAW_READINGS,
     "sensor_messages": SENSOR_MESSAGES,
     "market_prices": MARKET_PRICES,
     "route_distances": ROUTE_DISTANCES,
     "alert_runs": ALERT_RUNS,
+    "price_changes": PRICE_CHANGES,
+    "route_changes": ROUTE_CHANGES,
 }
