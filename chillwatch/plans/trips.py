@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chillwatch.operators import forecast
+from chillwatch.operators import forecast, reach
 from chillwatch.operators import rate as R
 from chillwatch.operators import trips as T
 from chillwatch.operators.forecast import DEFAULT_CUTOFF
-from chillwatch.sources.tables import read_table
+from chillwatch.sources.tables import read_inputs, read_table
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +30,8 @@ def trip_spoilage_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_risk_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Which trips since ``cutoff`` were likely to reach high risk, judged by their first reading."""
     return forecast.early_risk_forecast(_labelled(spark, data_dir), cutoff)
+
+
+def best_reachable_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market that pays most for each trip's cargo among all it can reach, through other markets too, before it spoils."""
+    return reach.best_reachable_market(_labelled(spark, data_dir), *read_inputs(spark, data_dir, "market_prices", "route_distances"))
