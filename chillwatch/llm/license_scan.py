@@ -1,7 +1,7 @@
 """Find licence notices in texts by an exact set-similarity join with templates.
 
-A document is read in overlapping blocks of words. A block matches a template
-when it contains at least the template's threshold share of its distinct
+A document is read in overlapping blocks of words, longer ones for longer
+templates. A block matches a template when it contains at least the template's threshold share of its distinct
 tokens. Tokens are ordered by how often they occur in the whole corpus, rarest
 first, so that a matching block must hold one of the template's few first
 tokens (prefix filter); what is left on both sides of that token must still
@@ -12,6 +12,7 @@ are compared, and no matching block is missed.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from chillwatch.llm import text as words
 
-# Words in a block and between the starts of two blocks: any span of 33 words lies within one block.
-BLOCK, STEP = 64, 32
+# Least number of words between the starts of two blocks. A block is twice as long, so any span of up to STEP + 1 words lies within one.
+STEP = 32
 _LETTERS = words.alphabet()
 
 
@@ -89,6 +90,11 @@ def lookup(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return maybe[same], at[same]
 
 
+def block_step(length: int) -> int:
+    """Words between the starts of two blocks for a template of ``length`` words: ``STEP``, doubled until the template fits."""
+    return STEP << max(0, math.ceil(math.log2(max(length - 1, 1) / STEP)))
+
+
 class TemplateIndex:
     """Templates with their tokens as ranks in the global frequency order, filed under their prefix tokens."""
 
@@ -101,10 +107,11 @@ class TemplateIndex:
         self.sequence = [[rank[h] for h in _tokens(t.text)] for t in templates]
         self.ranks = [sorted(set(s)) for s in self.sequence]
         self.needed = [math.ceil(t.threshold * len(r) - 1e-9) for t, r in zip(templates, self.ranks)]
-        self.prefix = defaultdict(list)
+        # By rank of a prefix token: step between the blocks, and number and position of each template that it begins.
+        self.prefix = defaultdict(lambda: defaultdict(list))
         for j, (ranks, needed) in enumerate(zip(self.ranks, self.needed)):
             for position, r in enumerate(ranks[: len(ranks) - needed + 1]):
-                self.prefix[r].append((j, position))
+                self.prefix[r][block_step(len(self.sequence[j]))].append((j, position))
         self.first = np.zeros(len(order), bool)
         self.first[list(self.prefix)] = True
 
@@ -112,13 +119,13 @@ class TemplateIndex:
         """Matches in one text, given where its template tokens stand and their ranks."""
         found, blocks = {}, {}
         for word, r in zip(at[self.first[ranks]].tolist(), ranks[self.first[ranks]].tolist()):
-            for number in {word // STEP, max(word // STEP - 1, 0)}:
-                if number not in blocks:
-                    a, b = np.searchsorted(at, (number * STEP, number * STEP + BLOCK))
-                    blocks[number] = a, b, np.unique(ranks[a:b]).tolist()
-                a, b, held = blocks[number]
-                right = len(held) - held.index(r) - 1
-                for j, position in self.prefix[r]:
+            for step, number in {(s, max(word // s - back, 0)) for s in self.prefix[r] for back in (0, 1)}:
+                if (step, number) not in blocks:
+                    a, b = np.searchsorted(at, (number * step, (number + 2) * step))
+                    blocks[step, number] = a, b, np.unique(ranks[a:b]).tolist()
+                a, b, held = blocks[step, number]
+                right = len(held) - bisect_right(held, r)
+                for j, position in self.prefix[r][step]:
                     needed, own = self.needed[j], self.ranks[j]
                     if (number, j) in found or len(held) < needed:
                         continue
@@ -173,7 +180,7 @@ def scan(index: TemplateIndex, text: Column) -> Column:
 def find_licenses(docs: DataFrame, templates: list[Template] | None = None) -> DataFrame:
     """``docs`` with ``n_words`` and ``matches``, the blocks of each text that meet a template.
 
-    Templates have at most 33 words. Words are runs of ASCII letters, digits
+    Templates have any length from one word, whole licences too. Words are runs of ASCII letters, digits
     and characters outside ASCII, A-Z read as a-z. A template met in several
     blocks gives one entry with all places and the best containment. Null and
     empty texts have no words and no matches; every row is kept, repeated ones
@@ -181,8 +188,8 @@ def find_licenses(docs: DataFrame, templates: list[Template] | None = None) -> D
     """
     templates = PHRASES + NOTICES if templates is None else templates
     tokens = sorted({h for t in templates for h in _tokens(t.text)})
-    if any(not 0 < len(_tokens(t.text)) <= BLOCK - STEP + 1 for t in templates):
-        raise ValueError(f"a template needs 1 to {BLOCK - STEP + 1} words")
+    if any(not _tokens(t.text) for t in templates):
+        raise ValueError("a template needs at least one word")
     index = TemplateIndex(templates, count_tokens(docs, tokens))
     scanned = docs.withColumn("_scan", scan(index, F.col("text")))
     return (scanned.withColumn("n_words", F.col("_scan.n_words")).withColumn("matches", F.col("_scan.matches"))
