@@ -31,19 +31,19 @@ TRIE_BYTES = 256
 def load_pieces(path: str | None = None) -> dict[bytes, int]:
     """Costs of the pieces of a SentencePiece model (default: ``piece_bpe_32k.model`` in TOKENIZER_DIR).
 
-    Models without probabilities give each piece that of its rank by Zipf's
-    law. Bytes that no piece covers cost one byte token each.
+    A unigram model's pieces have log probabilities, which are taken as they
+    are. A merge model's have only ranks (whole numbers); each then gets the
+    probability of its rank by Zipf's law. Bytes that no piece covers cost one
+    byte token each.
     """
     from sentencepiece import SentencePieceProcessor
 
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
     total = sum(1 / (r + 3) for r in range(model.get_piece_size()))
-    costs = {}
-    for i in range(model.get_piece_size()):
-        if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)):
-            costs[model.id_to_piece(i).encode()] = piece_cost(math.log(1 / (i + 3) / total))
-    return costs
+    pieces = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    only_ranks = all(model.get_score(i).is_integer() for i in pieces)
+    return {model.id_to_piece(i).encode(): piece_cost(math.log(1 / (i + 3) / total) if only_ranks else model.get_score(i)) for i in pieces}
 
 
 def piece_cost(log_probability: float) -> int:

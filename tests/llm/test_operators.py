@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import struct
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from chillwatch.llm import (decontamination, license_scan, packing, phrases, resampling, sharding, similar_texts,
                             token_counts, url_rules)
@@ -73,6 +75,28 @@ def test_license_phrases_and_notices(spark):
     assert [r.n_words for r in sorted(found)] == [7, 7, 3, 0, 120]
 
 
+def test_licenses_match_a_comparison_of_every_block_with_every_template(spark):
+    rng, licence = random.Random(8), invented(700, 8)
+    templates = [license_scan.Template("whole", licence), license_scan.Template("part", " ".join(licence.split()[200:260]), 0.7),
+                 license_scan.Template("short", " ".join(licence.split()[:9])), license_scan.Template("word", "kakaka", 1.0)]
+    edited = lambda share: " ".join("other" if rng.random() < share else w for w in licence.split())
+    texts = [f"{invented(k * 37, k)} {edited(share)} {invented(50, k)}" for k, share in enumerate((0, 0.05, 0.15, 0.2, 0.25, 0.3, 0.5))]
+    texts += [invented(2000, 9), " ".join(licence.split()[195:262]), " ".join(reversed(licence.split())), "", None]
+    split = lambda text: re.findall(r"\w+", text or "")
+    want = []
+    for text in texts:
+        words, found = split(text), {}
+        for t in templates:
+            own, step = set(split(t.text)), license_scan.block_step(len(split(t.text)))
+            shares = [len(own & set(words[a : a + 2 * step])) / len(own) for a in range(0, len(words), step)]
+            if max(shares, default=0) >= t.threshold - 1e-9:
+                found[t.label] = max(shares)
+        want.append(found)
+    rows = license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates).sort("doc_id").collect()
+    assert [{m.label: m.containment for m in r.matches} for r in rows] == want
+    assert "whole" in want[1] and "whole" not in want[6] and "part" in want[8]
+
+
 def test_packing_keeps_everything_and_keeps_conflicts_apart(docs):
     made = packing.pack(docs, similar_texts.near_duplicates(docs), capacity=128).collect()
     pieces = [p for s in made for p in s.pieces]
@@ -102,6 +126,25 @@ def test_items_in_everyday_words_are_found_when_their_rarest_run_is_edited(spark
     assert 1 in [r.doc_id for r in decontamination.find_leaks(docs, items).collect()]
 
 
+def unigram_model(path, pieces):
+    """Write a SentencePiece unigram model (a protocol buffer) with the given pieces and log probabilities."""
+    field = lambda number, data: bytes([number << 3 | 2, len(data)]) + data
+    entry = lambda piece, score, kind: field(1, field(1, piece.encode()) + bytes([2 << 3 | 5]) + struct.pack("<f", score) + bytes([3 << 3, kind]))
+    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(p, s, 1) for p, s in pieces.items()) + field(2, bytes([3 << 3, 1])))
+    return str(path)
+
+
+def test_token_counts_equal_the_tokenizer_of_a_unigram_model(spark, tmp_path):
+    rng = random.Random(5)
+    pieces = {p: -rng.uniform(2, 12) for p in ["▁", *"kalomiters u".replace(" ", ""), "▁ka", "lo", "mi", "ter", "su", "kalo", "▁mi", "term", "sulo", "erka"]}
+    model = unigram_model(tmp_path / "unigram.model", pieces)
+    texts = [invented(n, n) for n in (1, 5, 40, 300)]
+    own = SentencePieceProcessor(model_file=model)
+    assert own.get_score(3) % 1
+    found = token_counts.with_token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), token_counts.load_pieces(model))
+    assert [r.n_tokens for r in found.sort("doc_id").collect()] == [len(own.encode(t)) for t in texts]
+
+
 def test_token_counts_match_plain_dynamic_programming(docs):
     pieces = {p.encode(): token_counts.piece_cost(c) for p, c in [("▁", -3), ("▁ka", -2), ("lo", -2), ("mi", -2), ("ter", -2.5), ("k", -4), ("a", -4), ("kalo", -3)]}
     other = token_counts.byte_cost(pieces)
