@@ -10,8 +10,10 @@ Every word is a context with counts and a backoff weight of its own. The n-gram
 counts grow with the corpus and stay in a table that is partitioned by rare
 word: a part holds all n-grams that begin with its rare words, so it finds their
 backoff weights by itself, and those that lead from a frequent word to them. Only
-counts and weights of the frequent words are sent to every task. Each row of the
-table holds some n-grams with their counts and the documents they occur in, and
+counts and weights of the frequent words are sent to every task. The same holds
+for the most frequent pairs of frequent words: their counts alone give their
+probabilities, so texts are scored for them at once, and no part of the table
+has to hold all places of such a pair. Each row of the table holds some n-grams with their counts and the documents they occur in, and
 is scored where it lies.
 """
 
@@ -30,7 +32,8 @@ from chillwatch.llm.license_scan import count_tokens, lookup
 from chillwatch.session import new_work_dir
 from chillwatch.sources.sinks import materialize
 
-# Words whose counts and backoff weights every task holds; this changes where others are found, but no score.
+# Words whose counts and backoff weights every task holds, and pairs of words whose counts it holds; this changes where
+# others are found, but no score.
 FREQUENT = 1 << 14
 # Counts up to this one are discounted.
 DISCOUNTED = 5
@@ -41,9 +44,10 @@ _END = np.uint64(0x5851F42D4C957F2D)  # the token behind the last word
 _BORDER, _RARE = 0, 1  # codes of tokens: a text's start or end, and words that are not frequent; those have 2, 3, ...
 _HELD_OUT = 1 << 15
 
-# The texts of one stretch: ids, numbers of tokens, and what the frequent ones add to the base score.
-_TEXTS = "struct<ids:array<bigint>,n_tokens:array<bigint>,base:array<double>>"
-_TEXTS_ARROW = pa.struct([("ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("base", pa.list_(pa.float64()))])
+# The texts of one stretch: ids, numbers of tokens, what the frequent ones add to the base score, and frequent pairs to the score.
+_TEXTS = "struct<ids:array<bigint>,n_tokens:array<bigint>,base:array<double>,score:array<double>>"
+_TEXTS_ARROW = pa.struct([("ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("base", pa.list_(pa.float64())),
+                          ("score", pa.list_(pa.float64()))])
 _TABLE = ("part int, context binary, word binary, pair binary, rare binary, sizes binary, runs binary, chunk binary, "
           f"doc binary, times binary, chunks array<long>, texts {_TEXTS}, having array<long>")
 _POSTED = ("part int, n_chunk long, owners binary, sizes binary, context binary, word binary, next binary, doc binary, "
@@ -81,6 +85,53 @@ def _tokens(text: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return count, word, code
 
 
+class Pairs(NamedTuple):
+    """The most frequent pairs of frequent words, sorted by ``code`` (context and word in 16 bits each), and their counts."""
+
+    code: np.ndarray
+    count: np.ndarray
+
+    def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which n-grams are among these pairs, and their indexes here."""
+        return lookup(context.astype(np.uint64) << np.uint64(16) | word, self.code)
+
+
+def frequent_pairs(docs: DataFrame, frequent: np.ndarray, n: int = FREQUENT) -> Pairs:
+    """About the ``n`` most frequent pairs of ``frequent`` words (and a text's start or end) and their counts in all texts.
+
+    Pairs that are seen too seldom to be safe from discounts are left out.
+    """
+
+    def stretches(batches):
+        for batch in batches:
+            for a, b in words.slices(batch.column(0)):
+                code = _tokens(batch.column(0).slice(a, b - a), frequent)[2]
+                context = np.roll(code, 1)
+                known = (code != _RARE) & (context != _RARE)
+                yield context[known], code[known]
+
+    def candidates(batches):
+        for context, code in stretches(batches):
+            pair, times = np.unique(context.astype(np.int64) << 16 | code, return_counts=True)
+            top = np.argsort(-times, kind="stable")[:n]
+            yield pa.RecordBatch.from_arrays([pa.array(pair[top]), pa.array(times[top])], ["pair", "n"])
+
+    texts, total = docs.select("text"), F.sum("n").alias("n")
+    top = texts.mapInArrow(candidates, "pair long, n long").groupBy("pair").agg(total).orderBy(F.desc("n"), "pair").limit(n).collect()
+    pairs = Pairs(np.sort(np.array([r[0] for r in top], np.uint64)), np.zeros(len(top), np.int64))
+
+    def count(batches):
+        times = np.zeros(len(pairs.code), np.int64)
+        for context, code in stretches(batches):
+            times += np.bincount(pairs.find(context, code)[1], minlength=len(times))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(times))), pa.array(times)], ["pair", "n"])
+
+    for at, times in texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(total).collect():
+        pairs.count[at] = times
+    safe = pairs.count > DISCOUNTED
+    return Pairs(pairs.code[safe], pairs.count[safe])
+
+
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (words.mix(hashes) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
@@ -144,14 +195,18 @@ _POSTED_KINDS = [pa.int32(), pa.int64()] + [pa.binary()] * 7 + [_TEXTS_ARROW]
 _POSTED_NAMES = ["part", "n_chunk", "owners", "sizes", "context", "word", "next", "doc", "times", "texts"]
 
 
-def _post(frequent: np.ndarray, counts: np.ndarray, end_count: int, parts: int):
+def _post(frequent: np.ndarray, counts: np.ndarray, pairs: Pairs, parts: int):
     """For each stretch of text and part of the table: its n-grams, and in which text each stands.
 
     An n-gram's owner is its context if that is rare, else its word if that is
-    rare. Those of frequent words alone have none and are dealt one by one.
+    rare. Those of frequent words alone have none and are dealt one by one. The
+    ``pairs`` are scored here and not posted. ``counts`` are the words' by code.
     """
 
-    weight = np.concatenate([[np.log10(end_count + 0.5), 0], np.log10(counts + 0.5)])
+    weight = np.log10(counts + 0.5)
+    weight[_RARE] = 0
+    # These pairs aren't discounted, and something follows each word, so its count is that of the context.
+    pair_score = np.log10(pairs.count / (counts[(pairs.code >> np.uint64(16)).astype(np.int64)] + 1))
 
     def post(batches):
         chunk = 0
@@ -167,6 +222,11 @@ def _post(frequent: np.ndarray, counts: np.ndarray, end_count: int, parts: int):
                 unique, number = np.unique(word, return_inverse=True)
                 number = number.astype(np.uint64)
                 before, none = np.roll(number, 1), np.uint64(len(unique))
+                at, which = pairs.find(context, code)
+                score = np.bincount(text[at], pair_score[which], n)
+                left = np.ones(len(code), bool)
+                left[at] = False
+                word, code, context, number, before, doc = [x[left] for x in (word, code, context, number, before, doc)]
                 unique = np.append(unique, np.uint64(0))
                 leads, follows = context == _RARE, code == _RARE
                 owner = np.where(leads, before, np.where(follows, number, none))
@@ -185,7 +245,7 @@ def _post(frequent: np.ndarray, counts: np.ndarray, end_count: int, parts: int):
                 part, owner, doc, order = part[first], owner[first], doc[first].astype(np.uint16), order[first]
                 context, code, word = context[order], code[order], word[order]
                 both = (context == _RARE) & (code == _RARE)
-                own = TaskContext.get().partitionId() << 12 | chunk
+                own = TaskContext.get().partitionId() << 32 | chunk
                 rows = []
                 for i, j in _runs(part):
                     begins = np.array([k for k, _ in _runs(owner[i:j])])
@@ -193,8 +253,9 @@ def _post(frequent: np.ndarray, counts: np.ndarray, end_count: int, parts: int):
                     rows.append((int(part[i]), own, unique[owner[i:j][begins].astype(np.int64)].tobytes(), sizes.tobytes(),
                                  context[i:j].tobytes(), code[i:j].tobytes(), word[i:j][both[i:j]].tobytes(),
                                  doc[i:j].tobytes(), times[i:j].tobytes(), None))
-                rows.append((own % parts, own, *[b""] * 7,
-                             {"ids": batch.column(0).slice(a, n).to_pylist(), "n_tokens": count.tolist(), "base": base.tolist()}))
+                rows.append((int(_part(np.array([own], np.uint64), parts)[0]), own, *[b""] * 7,
+                             {"ids": batch.column(0).slice(a, n).to_pylist(), "n_tokens": count.tolist(), "base": base.tolist(),
+                              "score": score.tolist()}))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), _POSTED_KINDS)], _POSTED_NAMES)
                 chunk += 1
 
@@ -286,6 +347,18 @@ def _by_count(frequent: np.ndarray):
     return by_count
 
 
+def _with_pairs(by_context: np.ndarray, pairs: Pairs, frequent: np.ndarray) -> np.ndarray:
+    """The counts by context (columns as in ``_COUNTS``) with those of ``pairs``, which the table doesn't hold."""
+    own = np.zeros((len(pairs.code), len(_COUNTS)))
+    own[:, 0] = pairs.code >> np.uint64(16)
+    own[:, _COUNTS.index(f"p{DISCOUNTED + 1}")] = pairs.count == DISCOUNTED + 1
+    own[:, _COUNTS.index("p_large")] = pairs.count
+    own[:, _COUNTS.index("w_large")] = frequent[(pairs.code & np.uint64(0xFFFF)).astype(np.int64)]
+    every = np.concatenate([by_context, own])
+    context, at = np.unique(every[:, 0], return_inverse=True)
+    return np.column_stack([context, *[np.bincount(at, c, len(context)) for c in every.T[1:]]])
+
+
 _COUNTS = ["context", *[f"p{r}" for r in range(1, DISCOUNTED + 2)], "p_large", *[f"w{r}" for r in range(1, DISCOUNTED + 1)], "w_large"]
 
 
@@ -387,7 +460,8 @@ def _score(model: Model, known: np.ndarray):
                 cuts = np.searchsorted(place >> 16, np.arange(len(r["chunks"]) + 1))
                 doc = (place & 0xFFFF).astype(np.uint16)
                 step = np.diff(doc, prepend=np.uint16(0))
-                step[cuts[:-1]] = doc[cuts[:-1]]
+                first = cuts[:-1][np.diff(cuts) > 0]
+                step[first] = doc[first]
                 sums = [step, total(word == 0).astype(np.uint32), total(base), total(full).astype(np.float32)]
                 split = [pa.array([c[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for c in sums]
                 yield pa.RecordBatch.from_arrays(
@@ -413,7 +487,7 @@ def _finish(model: Model):
         return pa.table({"doc_id": pa.array(texts["ids"], pa.int64()), "held_out": held, "n_tokens": n_tokens,
                          "n_known": n_tokens - total("n_unknown", np.uint32).astype(np.int64),
                          "base_score": texts["base"] + total("base", np.float64) - n_tokens * log_total,
-                         "score": total("score", np.float32)})
+                         "score": texts["score"] + total("score", np.float32)})
 
     return finish
 
@@ -437,11 +511,11 @@ def score_texts(docs: DataFrame, held_out: Column, contexts: int = FREQUENT) ->
     own = frequent_words(trained, contexts - 2)
     known = count_tokens(trained, own.tolist(), _LETTERS) | {int(_END): texts}
 
-    counts = np.array([known[w] for w in own.tolist()], np.int64)
-    by_code = np.concatenate([[texts, 0], counts])
+    by_code = np.array([texts, 0, *[known[w] for w in own.tolist()]], np.int64)
+    pairs = frequent_pairs(trained, own, contexts)
 
     asked = rows.mapInArrow(_ask(own, parts), _ASKED).repartitionById(parts, F.col("part"))
-    posted = rows.mapInArrow(_post(own, counts, texts, parts), _POSTED).union(asked.mapInArrow(_answer(parts), _POSTED))
+    posted = rows.mapInArrow(_post(own, by_code, pairs, parts), _POSTED).union(asked.mapInArrow(_answer(parts), _POSTED))
     table = materialize(posted.repartitionById(parts, F.col("part")).mapInArrow(_gather, _TABLE), new_work_dir(spark, "ngrams"))
 
     ngrams = table.where("texts is null").select("context", "word", "pair", "rare")
@@ -450,7 +524,8 @@ def score_texts(docs: DataFrame, held_out: Column, contexts: int = FREQUENT) ->
     sums = table.where("texts is null").agg(*[F.sum(F.col("having")[k]) for k in range(DISCOUNTED + 3)]).first()
     # Frequent words are spread over parts, so the parts' sums leave them out.
     tokens, types, *having = (np.array([x or 0 for x in sums]) + _having(np.array(list(known.values())))).tolist()
-    model = build_model(np.array(found, np.float64).reshape(-1, len(_COUNTS)), np.array([0, *having]), tokens, types, contexts)
+    by_context = _with_pairs(np.array(found, np.float64).reshape(-1, len(_COUNTS)), pairs, by_code)
+    model = build_model(by_context, np.array([0, *having]), tokens, types, contexts)
     scored = table.mapInArrow(_score(model, by_code), _PARTIAL).groupBy("chunk").applyInArrow(
         _finish(model), "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

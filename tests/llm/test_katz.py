@@ -74,6 +74,17 @@ def test_rare_words_are_contexts_of_their_own(spark, contexts):
     assert [r["score"] for r in scored] == pytest.approx(katz_scores({6, 8, 9}), rel=1e-5)
 
 
+def test_frequent_pairs_are_counted_in_all_texts_and_kept_out_of_the_table(spark):
+    texts = [*TEXTS, *["the cat sat on the mat"] * 9, *["on the"] * 4]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    frequent = katz.frequent_words(docs, 1000)
+    word = {int(h): w for w in {t for x in texts for t in tokens(x)[:-1]} for h in [katz.words.find_words(*katz.words.text_bytes(katz.pa.array([w])), katz._LETTERS).hash[0]]}
+    name = lambda code: word[int(frequent[code - 2])] if code else None
+    pairs = katz.frequent_pairs(docs, frequent)
+    want = Counter(p for t in map(tokens, texts) for p in zip([None, *t], t))
+    assert {(name(int(p) >> 16), name(int(p) & 0xFFFF)): n for p, n in zip(pairs.code, pairs.count)} == {p: n for p, n in want.items() if n > katz.DISCOUNTED}
+
+
 def test_probabilities_of_every_context_sum_to_one():
     rng = np.random.default_rng(3)
     types, contexts = 40, 5
