@@ -7,6 +7,7 @@ import re
 import struct
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -126,6 +127,26 @@ def test_items_in_everyday_words_are_found_when_their_rarest_run_is_edited(spark
     assert 1 in [r.doc_id for r in decontamination.find_leaks(docs, items).collect()]
 
 
+def test_alignment_scores_equal_a_plain_smith_waterman():
+    rng = random.Random(11)
+    pairs = [([rng.randrange(6) for _ in range(rng.randint(1, 40))], [rng.randrange(6) for _ in range(rng.randint(1, 20))]) for _ in range(200)]
+    pairs += [([1, 2, 3, 9, 4, 5, 6], [1, 2, 3, 4, 5, 6]), ([7, 7], [8, 8, 8]), ([0] * 5, [0] * 9)]
+
+    def best(passage, item):
+        score = {}
+        for j, b in enumerate(item):
+            for i, a in enumerate(passage):
+                before = lambda x, y: score.get((x, y), 0)
+                score[i, j] = max(0, before(i - 1, j - 1) + (1 if a == b else -1), before(i - 1, j) - 1, before(i, j - 1) - 1)
+        top = max(score.values())
+        return top, {i for (i, _), points in score.items() if points == top}
+
+    scores, ends = decontamination.align([np.array(p) for p, _ in pairs], [np.array(i) for _, i in pairs])
+    for (passage, item), score, end in zip(pairs, scores, ends):
+        top, places = best(passage, item)
+        assert score == top and (end in places or not top)
+
+
 def unigram_model(path, pieces):
     """Write a SentencePiece unigram model (a protocol buffer) with the given pieces and log probabilities."""
     field = lambda number, data: bytes([number << 3 | 2, len(data)]) + data
