@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from chillwatch.functions import rules
 from chillwatch.functions.ordering import asc_nulls_last, desc_nulls_last_ts
 from chillwatch.operators.joins import bounded_broadcast
-from chillwatch.operators.ranking import row_number_by_groups
+from chillwatch.operators.ranking import PLACE, place_by_group, row_number_by_groups
 from chillwatch.schemas import RAW_COLUMNS, READING_COLUMNS
 
 TRANSIT_COLUMNS = READING_COLUMNS + [
@@ -47,6 +47,8 @@ _REMAINING_RANK_COLUMNS = ["commodity", "origin", "current_destination", "temper
                            "humidity_pct", "container_status", "distance_km",
                            "travel_time_hours", "price_per_kg", "quality_premium"]
 
+READINGS_PER_TASK = 200_000
+
 
 def risk_telemetry(raw: DataFrame) -> DataFrame:
     """Every raw reading unchanged, plus ``environmental_risk`` from its raw values."""
@@ -137,14 +139,25 @@ def counted_options(transit: DataFrame, prices: DataFrame, routes: DataFrame) ->
     return alternative_market_options(trips.withColumns({"temperature_c": unknown, "humidity_pct": unknown}), prices, routes, ("copies",))
 
 
+def options_to_rank(transit: DataFrame, prices: DataFrame, routes: DataFrame, readings: int) -> DataFrame:
+    """All options, for :func:`ranked_alternatives`: the readings are shuffled by container and day before they are fanned out.
+
+    ``readings`` is how many there are; a task gets about ``READINGS_PER_TASK``, whose options it can sort in memory.
+    """
+    tasks = max(int(transit.sparkSession.conf.get("spark.sql.shuffle.partitions")), readings // READINGS_PER_TASK)
+    placed = place_by_group(transit, "container_id", F.to_date("event_timestamp"), tasks)
+    return alternative_market_options(placed, prices, routes, tuple(PLACE))
+
+
 def ranked_alternatives(options: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Number every option of each container 1, 2, ... over its whole history.
 
     Order: travel hours if the reading is AT RISK, else kilometres (nulls
     last); then newest event first; then market name; then the remaining
     columns. A container's options are numbered by sort value and event day, so
-    a hot container is spread over many tasks. With ``counted`` (see
-    :func:`counted_options`) the readings are fanned out to their options once.
+    a hot container is spread over many tasks. With ``options`` from
+    :func:`options_to_rank` and ``counted`` from :func:`counted_options`, only
+    readings are shuffled, not their options.
     """
     groups = [(rules.route_sort_value() + F.lit(0.0), False), (F.to_date("event_timestamp"), True)]
     return row_number_by_groups(options, "container_id", groups, _rank_order(), "route_rank", counted)

@@ -33,7 +33,7 @@ def alternative_market_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, prices, routes = _inputs(spark, data_dir)
     transit = T.transit_arbitrage(raw, prices, routes)
-    return T.ranked_alternatives(T.alternative_market_options(transit, prices, routes), T.counted_options(transit, prices, routes))
+    return T.ranked_alternatives(T.options_to_rank(transit, prices, routes, raw.count()), T.counted_options(transit, prices, routes))
 
 
 def reroute_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,3 +47,10 @@ def test_recommendation_is_rank_one(spark, small_dir):
     first = (P.ranked_alternatives(spark, small_dir).where(F.col("route_rank") == 1)
              .drop("route_rank", "event_timestamp"))
     assert recs.exceptAll(first).count() == 0 and first.exceptAll(recs).count() == 0
+
+
+def test_options_are_not_shuffled(spark, small_dir):
+    plan = P.ranked_alternatives(spark, small_dir)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert shuffled and not [step for step in shuffled if "humidity_pct" in step and "alternative_market" in step]
