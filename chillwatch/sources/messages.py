@@ -31,9 +31,10 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
         F.col("value").cast("string").alias("value"))
 
 
-def stored_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stored_messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                    max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream the stored sensor_messages table of a folder, from its first file."""
-    return read_stream(spark, data_dir, "sensor_messages", max_files_per_trigger)
+    return read_stream(spark, data_dir, "sensor_messages", max_files_per_trigger, max_bytes_per_trigger)
 
 
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:

@@ -47,16 +47,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as a file stream, from its first file on.
 
     A table stored as a folder streams every parquet file that lands in it; a
-    table stored as a single file streams that file.
+    table stored as a single file streams that file. A micro-batch takes up to
+    ``max_files_per_trigger`` files, or as many as fit ``max_bytes_per_trigger``
+    (one at least); only one of the two may be given.
     """
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     path = table_path(data_dir, name)
     if _is_dir(spark, path):
         return reader.parquet(path)
