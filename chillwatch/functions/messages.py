@@ -68,9 +68,8 @@ def json_text(f: Column) -> Column:
 
 
 def missing_keys_text(missing: Column) -> Column:
-    """``{'a', 'b'}`` from a sorted array of key names."""
-    quoted = F.transform(missing, lambda k: F.concat(F.lit("'"), k, F.lit("'")))
-    return F.concat(F.lit("{"), F.array_join(quoted, ", "), F.lit("}"))
+    """``{'a', 'b'}`` from a sorted array of one or more key names."""
+    return F.concat(F.lit("{'"), F.array_join(missing, "', '"), F.lit("'}"))
 
 
 def read_event_time(text: Column) -> Column:

@@ -40,22 +40,25 @@ def with_parsed(messages: DataFrame) -> DataFrame:
 
 
 def _validation(parsed: DataFrame) -> DataFrame:
-    v, keys = F.col("_v"), F.col("_keys")
+    # What several verdicts need is a column of its own, so that it is worked out once per message.
     required = F.array(*[F.lit(k) for k in M.REQUIRED_KEYS])
-    missing = F.array_sort(F.array_except(required, F.coalesce(keys, F.array().cast("array<string>"))))
-    temp = M.field(v, "temperature_c")
-    t = M.as_double(temp)
+    missing = F.sort_array(F.array_except(required, F.coalesce(F.col("_keys"), F.array().cast("array<string>"))))
+    read = (parsed.withColumns({"_missing": missing, "_temperature": M.field(F.col("_v"), "temperature_c")})
+            .withColumn("_degrees", M.as_double(F.col("_temperature"))))
+    missing, t = F.col("_missing"), F.col("_degrees")
     in_bounds = F.coalesce(~F.isnan(t) & (t >= M.TEMPERATURE_MIN_C) & (t <= M.TEMPERATURE_MAX_C), F.lit(False))
-    malformed = v.isNull() | keys.isNull()
-    kind = (F.when(malformed, F.lit(MALFORMED))
+    kind = (F.when(F.col("_v").isNull() | F.col("_keys").isNull(), F.lit(MALFORMED))
             .when(F.size(missing) > 0, F.lit(MISSING_FIELDS))
             .when(~in_bounds, F.lit(TEMPERATURE_OUT_OF_BOUNDS)))
-    error = (F.when(malformed, F.lit("Malformed message: not a JSON object"))
-             .when(F.size(missing) > 0, F.concat(F.lit("Missing mandatory fields: "), M.missing_keys_text(missing)))
-             .when(~in_bounds, F.concat(F.lit("Temperature value out of bounds: "), M.json_text(temp))))
-    return parsed.select("*", kind.alias("error_kind"), error.alias("error"),
-                         F.when(malformed, F.array().cast("array<string>")).otherwise(missing).alias("missing_fields"),
-                         kind.isNull().alias("is_valid"))
+    is_kind = lambda k: F.col("error_kind") == k
+    error = (F.when(is_kind(MALFORMED), F.lit("Malformed message: not a JSON object"))
+             .when(is_kind(MISSING_FIELDS), F.concat(F.lit("Missing mandatory fields: "), M.missing_keys_text(missing)))
+             .when(is_kind(TEMPERATURE_OUT_OF_BOUNDS),
+                   F.concat(F.lit("Temperature value out of bounds: "), M.json_text(F.col("_temperature")))))
+    return read.withColumn("error_kind", kind).select(
+        *parsed.columns, "error_kind", error.alias("error"),
+        F.when(is_kind(MALFORMED), F.array().cast("array<string>")).otherwise(missing).alias("missing_fields"),
+        F.col("error_kind").isNull().alias("is_valid"))
 
 
 def validate(messages: DataFrame) -> DataFrame:
@@ -77,8 +80,9 @@ def _load_reason(decoded: DataFrame) -> Column:
                 | (F.length("origin") > M.MAX_PLACE_CHARS) | (F.length("destination") > M.MAX_PLACE_CHARS))
 
     def not_number(k):
+        # Only a field that holds no number is looked at again.
         f = M.field(v, k)
-        return f.isNotNull() & ~F.coalesce(F.is_variant_null(f), F.lit(False)) & ~M.is_number(f)
+        return F.col(k).isNull() & f.isNotNull() & ~F.coalesce(F.is_variant_null(f), F.lit(False))
 
     return (F.when(F.col("timestamp_text").isNotNull() & F.col("event_timestamp").isNull(), F.lit(BAD_TIMESTAMP))
             .when(F.coalesce(too_long, F.lit(False)), F.lit(VALUE_TOO_LONG))

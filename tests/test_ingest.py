@@ -208,3 +208,8 @@ def test_only_whole_json_texts_are_messages(spark):
     rows = spark.createDataFrame([(0, i, None, text) for i, text in enumerate([*texts, None])], SENSOR_MESSAGES)
     found = {r.offset: r.error_kind != "malformed" for r in I.validate(rows).collect()}
     assert found == dict(enumerate([*map(is_object, texts), False]))
+
+
+def test_missing_keys_are_worked_out_once(spark, small_dir):
+    found = I.validate(read_table(spark, small_dir, "sensor_messages"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_except(") == 1
