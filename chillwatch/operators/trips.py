@@ -5,9 +5,9 @@
 * :func:`spoilage_loss` – value left after all hours of a trip, and when it fell below the secondary market's price.
 
 Runs, running products and gaps depend on a container's readings in order. No
-task sorts a whole container: readings are ordered within one hour of one
-container, and what an hour passes on to the next (its last cargo, its trips,
-its loss) is carried through a table with one row per container and hour.
+task sorts a whole container: readings are ordered within one day (losses: one
+hour) of one container, and what it passes on to the next (its last cargo, its
+trips, its loss) is carried through a table with one row per container and day or hour.
 """
 
 from __future__ import annotations
@@ -40,21 +40,22 @@ def label_trips(readings: DataFrame) -> DataFrame:
 
     A container's readings are taken by time, then commodity, origin and
     destination (nulls last). A new trip starts wherever one of the last three changes.
+    Rows are placed by container and day; a column ``_day`` that holds the date of the reading is kept, and the placement with it.
     """
     cargo = F.struct(*CARGO)
-    hourly = ["container_id", "_hour"]
-    in_order = Window.partitionBy(*hourly).orderBy("event_timestamp", *[F.asc_nulls_last(c) for c in CARGO])
-    rows = readings.withColumn("_hour", F.date_trunc("hour", "event_timestamp")).withColumn("_previous", F.lag(cargo).over(in_order))
+    daily = ["container_id", "_day"]
+    in_order = Window.partitionBy(*daily).orderBy("event_timestamp", *[F.asc_nulls_last(c) for c in CARGO])
+    rows = readings.withColumn("_day", F.to_date("event_timestamp")).withColumn("_previous", F.lag(cargo).over(in_order))
     changed = (F.col("_previous").isNotNull() & (F.col("_previous") != cargo)).cast("long")
     rows = rows.withColumn("_change", F.sum(changed).over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("_previous")
 
     place = F.struct("event_timestamp", *[k.alias(f"_k{i}") for i, k in enumerate(k for c in CARGO for k in asc_nulls_last(c))], cargo.alias("cargo"))
-    hours = rows.groupBy(*hourly).agg(F.min(place)["cargo"].alias("_first"), F.max(place)["cargo"].alias("_last"), F.max("_change").alias("_changes"))
-    earlier = F.lag("_last").over(Window.partitionBy("container_id").orderBy("_hour"))
-    hours = hours.withColumn("_starts", (earlier.isNull() | (earlier != F.col("_first"))).cast("long"))
-    so_far = F.coalesce(F.sum(F.col("_starts") + F.col("_changes")).over(_before("container_id", by="_hour")), F.lit(0))
-    hours = hours.select(*hourly, (so_far + F.col("_starts")).alias("_number"))
-    return rows.join(hours, hourly).select(*readings.columns, (F.col("_number") + F.col("_change")).alias("trip_no"))
+    days = rows.groupBy(*daily).agg(F.min(place)["cargo"].alias("_first"), F.max(place)["cargo"].alias("_last"), F.max("_change").alias("_changes"))
+    earlier = F.lag("_last").over(Window.partitionBy("container_id").orderBy("_day"))
+    days = days.withColumn("_starts", (earlier.isNull() | (earlier != F.col("_first"))).cast("long"))
+    so_far = F.coalesce(F.sum(F.col("_starts") + F.col("_changes")).over(_before("container_id", by="_day")), F.lit(0))
+    days = days.select(*daily, (so_far + F.col("_starts")).alias("_number"))
+    return rows.join(days, daily).select(*readings.columns, (F.col("_number") + F.col("_change")).alias("trip_no"))
 
 
 def trip_history(labelled: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import math
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+from chillwatch.operators.outage import repair_readings
 from chillwatch.plans import quality, transit
 from chillwatch.schemas import RAW_COLUMNS
-from chillwatch.sources.tables import read_inputs
+from chillwatch.sources.tables import read_inputs, read_table
 from tests.trip_readings import trips_of
 
 
@@ -79,3 +80,9 @@ def test_repair_after_an_outage(spark, medium_dir):
     found = quality.recover_sensor_outage(spark, medium_dir)
     assert Counter(str(tuple(r)) for r in found.collect()) == want
     assert found.where("temperature_filled OR humidity_filled").count() > 0
+
+
+def test_values_are_carried_across_days_not_hours(spark, medium_dir):
+    # Most hours have one reading, so a table by hour is as large as the readings.
+    plan = repair_readings(read_table(spark, medium_dir, "raw_readings"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "date_trunc(hour" not in plan
