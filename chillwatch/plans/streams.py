@@ -37,7 +37,7 @@ def ingest_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_router(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "router")
-    _drain(J.start_router(stored_messages(spark, data_dir, 1), f"{work}/telemetry", f"{work}/dead_letters",
+    _drain(J.start_router(stored_messages(spark, data_dir, max_bytes_per_trigger=BATCH_BYTES), f"{work}/telemetry", f"{work}/dead_letters",
                           f"{work}/checkpoint"))
     routed = [sinks.read_loads(spark, f"{work}/{table}").select(
         "partition", "offset", F.lit(sink).alias("sink"), F.col("value").alias("payload"))

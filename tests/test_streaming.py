@@ -121,3 +121,13 @@ def test_plan_level_streams_equal_batch(spark, small_dir):
     msgs = read_table(spark, small_dir, "sensor_messages")
     routed = SP.stream_message_router(spark, small_dir)
     _same(routed, I.route(I.classify(msgs)))
+
+
+def test_small_files_share_a_micro_batch(spark, small_dir, tmp_path, monkeypatch):
+    folder, staged = _split(small_dir, str(tmp_path), "sensor_messages", '"partition", "offset"', parts=5)
+    for i in range(5):
+        _land(staged, folder, i)
+    batches, drain = [], SP._drain
+    monkeypatch.setattr(SP, "_drain", lambda query: (drain(query), batches.append(sum(p.numInputRows > 0 for p in query.recentProgress))))
+    assert SP.stream_message_router(spark, str(tmp_path)).count() == read_table(spark, small_dir, "sensor_messages").count()
+    assert batches == [1]
